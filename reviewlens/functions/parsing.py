@@ -18,11 +18,12 @@ REVIEW_COUNT_PATTERN = r"(\d[\d,]*)"
 RATING_PATTERN = r"([1-5])"
 
 # ISO-8601 instant: yyyy[-MM[-dd]] with optional 'T'hh:mm[:ss[.fraction]] and an
-# optional 'Z' or +-hh:mm offset.  Groups: 1 year, 2 month, 3 day, 4 hour,
+# optional 'Z' or +-hh:mm offset, anchored at the very end (\z, so a trailing
+# line break does not match).  Groups: 1 year, 2 month, 3 day, 4 hour,
 # 5 minute, 6 second, 7 fraction digits, 8 zone.
 ISO_INSTANT_PATTERN = (
     r"^(\d{4})(?:-(\d{2})(?:-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?)?)?"
-    r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+    r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
 
 
@@ -81,7 +82,8 @@ def parse_review_date(c: ColumnOrName) -> Column:
         secs=seconds,
         timezone=tz,
     )
-    return F.when(s.rlike(ISO_INSTANT_PATTERN), ts).cast("timestamp")
+    second_ok = (part(6) == "") | (part(6).cast("int") < 60)
+    return F.when(s.rlike(ISO_INSTANT_PATTERN) & second_ok, ts).cast("timestamp")
 
 
 def text_length(c: ColumnOrName) -> Column:

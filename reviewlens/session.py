@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,18 +22,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by the session's checkpoint setting.
 
     Jobs write their result folders, quarantine tables and streaming progress
-    under it.  It must be shared by every executor (HDFS, object store or a
-    shared mount), so it is read from the session and never invented here.
+    under it.  On a cluster it must be a folder every executor reaches (HDFS,
+    an object store or a shared mount) and is read from the session, never
+    invented.  Only a local-mode session (one machine, as in tests) without the
+    setting gets a fresh scratch folder of its own.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder every executor can reach."
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -14,3 +14,4 @@ from reviewlens.functions.parsing import (
     text_length,
     whole_seconds,
 )
+from reviewlens.functions.keys import record_encoding, row_key

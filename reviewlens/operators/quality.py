@@ -17,7 +17,8 @@ from reviewlens.operators.cleaning import parsed_columns, raw_reviews
 from reviewlens.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 
-def _valid(clean_cols: dict[str, Column]) -> Column:
+def valid_review(clean_cols: dict[str, Column]) -> Column:
+    """Usable review: named, with country, date, a 1-5 rating and non-blank text."""
     return (
         clean_cols["reviewer_name"].isNotNull()
         & clean_cols["country"].isNotNull()
@@ -98,7 +99,7 @@ def empty_texts(clean: DataFrame) -> DataFrame:
 
 def valid_reviews(clean: DataFrame) -> DataFrame:
     cols = {c: F.col(c) for c in CLEAN_COLUMNS}
-    return clean.agg(F.count_if(_valid(cols)).alias("valid_count"))
+    return clean.agg(F.count_if(valid_review(cols)).alias("valid_count"))
 
 
 VERACITY_COLUMNS = [
@@ -138,7 +139,7 @@ def veracity_totals(raw: DataFrame) -> DataFrame:
         F.count_if(invalid_rating_flag(clean_cols["rating"])).alias("invalid_rating_count"),
         F.count_if(clean_cols["review_date"].isNull()).alias("invalid_date_count"),
         F.count_if(is_blank(clean_cols["review_text"])).alias("empty_text_count"),
-        F.count_if(_valid(clean_cols)).alias("valid_count"),
+        F.count_if(valid_review(clean_cols)).alias("valid_count"),
     ]
     return m.agg(*aggs)
 
@@ -242,7 +243,7 @@ def per_export_quality(raw_with_export: DataFrame) -> DataFrame:
         weighted(clean_cols["review_date"].isNull()).alias("invalid_dates"),
         weighted(clean_cols["rating"].isNull()).alias("invalid_ratings"),
         weighted(is_blank(clean_cols["review_text"])).alias("blank_texts"),
-        weighted(_valid(clean_cols)).alias("valid_records"),
+        weighted(valid_review(clean_cols)).alias("valid_records"),
     )
 
 

@@ -212,10 +212,16 @@ def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Gap table; also written as CSV (velocity_analysis)."""
-    gaps = temporal.review_gaps(_clean_table(spark, folder))
-    path = f"{new_run_dir(spark, 'review_gaps')}/velocity_analysis"
-    write_csv(gaps, path, mode="overwrite")
+    """Gap table, stored as Parquet and written as CSV (velocity_analysis).
+
+    The cleaned table is stored first: the gap plan reads it twice (the instant
+    table and the rows joined to it), and the stored copy spares a second
+    de-duplication shuffle.
+    """
+    run = new_run_dir(spark, "review_gaps")
+    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    gaps = tables.stage(temporal.review_gaps(clean), f"{run}/gaps")
+    write_csv(gaps, f"{run}/velocity_analysis", mode="overwrite")
     return gaps
 
 
@@ -250,9 +256,12 @@ def reviewer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row headline summary.  The distinct raw rows with their copy counts
+    are stored once; every figure is computed from that table."""
     ensure_utc(spark)
     raw = tables.raw_review_rows(spark, folder)
-    return batch.summary_report(raw)
+    m = tables.stage(quality.row_multiplicity(raw), f"{new_run_dir(spark, 'summary_report')}/multiplicity")
+    return batch.summary_from_multiplicity(m)
 
 
 def volume_variety_velocity(spark: SparkSession, folder: str) -> DataFrame:

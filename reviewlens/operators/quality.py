@@ -123,7 +123,11 @@ def veracity_totals(raw: DataFrame) -> DataFrame:
     removed); the cleaned counts count each distinct raw row once.  All columns
     are sums, so totals of disjoint inputs can be added.
     """
-    m = row_multiplicity(raw)
+    return multiplicity_totals(row_multiplicity(raw))
+
+
+def multiplicity_totals(m: DataFrame) -> DataFrame:
+    """``veracity_totals`` from a table of distinct raw rows with ``copies``."""
     clean_cols = dict(zip(CLEAN_COLUMNS, parsed_columns()))
     aggs = [
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_count"),

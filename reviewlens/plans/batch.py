@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import duration_units
 from reviewlens.operators import analytics, profiling, quality, temporal
-from reviewlens.operators.cleaning import clean_reviews
-from reviewlens.operators.scaling import combine_rows, materialize, rebalance, release, replicate_union
+from reviewlens.operators.cleaning import clean_reviews, parsed_columns
+from reviewlens.operators.scaling import checkpoint_table, combine_rows, materialize, rebalance, release, replicate_union
 from reviewlens.schema import RAW_COLUMNS
 from reviewlens.sources.csv_exports import read_review_csv, write_csv
 
@@ -43,9 +43,20 @@ SUMMARY_COLUMNS = [
 def summary_report(raw: DataFrame, clean: DataFrame | None = None, accuracy: int = 10000) -> DataFrame:
     """One-row headline summary: size, quality, variety, gaps, mean rating, top
     country and top reviewer.  Each figure is NULL when its source has none."""
-    spark = raw.sparkSession
-    clean = clean if clean is not None else clean_reviews(raw)
-    veracity = quality.veracity_report(raw).select(
+    return summary_from_multiplicity(quality.row_multiplicity(raw), clean, accuracy)
+
+
+def summary_from_multiplicity(m: DataFrame, clean: DataFrame | None = None, accuracy: int = 10000) -> DataFrame:
+    """``summary_report`` from the distinct raw rows with their ``copies``
+    (``quality.row_multiplicity``); the cleaned table defaults to those rows parsed.
+
+    Store ``m`` first when it is large: every figure reads it, so the
+    de-duplication shuffle then runs once.  The instant table behind the gap
+    figures is saved once for the median lookups and the final row.
+    """
+    spark = m.sparkSession
+    clean = clean if clean is not None else m.select(*parsed_columns())
+    veracity = quality.veracity_from_totals(quality.multiplicity_totals(m)).select(
         "raw_count", "cleaned_count", "duplicate_count", "duplicate_rate", "valid_count", "valid_rate"
     )
     clean_stats = clean.agg(
@@ -53,7 +64,7 @@ def summary_report(raw: DataFrame, clean: DataFrame | None = None, accuracy: int
         F.avg("review_text_length").alias("average_text_length"),
         F.avg("rating").alias("average_rating"),
     )
-    inst = temporal.instant_counts(clean)
+    inst = checkpoint_table(temporal.instant_counts(clean))
     gaps = temporal.gap_stats_from_instants(inst)
     median = temporal.gap_median_value(inst, accuracy)
     med = spark.createDataFrame([(median,)], "median_seconds bigint")

@@ -33,3 +33,14 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select("export_id", "line_no", "line")
         .dropDuplicates(["export_id", "line_no"])
     )
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write df as Parquet at ``path`` and return the stored table.
+
+    Used where one derived table feeds several branches of a plan: the work
+    behind it (a de-duplication shuffle, say) runs once, and each branch reads
+    only the columns it needs from the stored copy.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

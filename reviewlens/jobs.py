@@ -204,6 +204,18 @@ def monthly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_average_rating(_clean_table(spark, folder))
 
 
+def country_monthly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_monthly_average_rating(_clean_table(spark, folder))
+
+
+def rating_by_text_length_band(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_by_text_length_band(_clean_table(spark, folder))
+
+
+def reviewer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.reviewer_country_changes(_clean_table(spark, folder))
+
+
 def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return batch.sql_analytics_report(_clean_table(spark, folder))
 
@@ -244,6 +256,10 @@ def reviews_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.reviews_by_month(_clean_table(spark, folder))
 
 
+def review_burst_days(spark: SparkSession, folder: str) -> DataFrame:
+    return temporal.review_burst_days(_clean_table(spark, folder))
+
+
 def velocity_report(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.velocity_report(_clean_table(spark, folder))
 

@@ -6,7 +6,7 @@ Catalyst produces the same physical plans as the DataFrame forms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REVIEWS_VIEW = "reviews"
@@ -168,3 +168,76 @@ def monthly_average_rating(clean: DataFrame) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+def country_monthly_average_rating(clean: DataFrame) -> DataFrame:
+    """Per reviewer country (NULL kept as a group) and UTC year and month of dated
+    reviews: reviews, rated reviews and mean rating, to follow rating trends by
+    market.  One grouped aggregate; a country holding most rows is combined in
+    every map task before the shuffle."""
+    return (
+        clean.where(F.col("review_date").isNotNull())
+        .groupBy("country", F.col("review_year").alias("year"), F.col("review_month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("rating").alias("rated_reviews"),
+            F.avg("rating").alias("average_rating"),
+        )
+        .orderBy(F.col("country").asc_nulls_first(), "year", "month")
+    )
+
+
+# Lower bounds (characters) of the review text length bands, ascending.
+LENGTH_BAND_BOUNDS = (0, 1, 100, 500)
+
+
+def length_band(length: Column) -> Column:
+    """Label of the band holding a text length: '0', '1-99', '100-499' or '500+'."""
+    bounds = LENGTH_BAND_BOUNDS
+    expr = F.lit(f"{bounds[-1]}+")
+    for lo, hi in reversed(list(zip(bounds, bounds[1:]))):
+        label = f"{lo}" if hi - lo == 1 else f"{lo}-{hi - 1}"
+        expr = F.when(length < hi, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def band_floor(length: Column) -> Column:
+    """Lower bound of the band holding a text length."""
+    expr = F.lit(LENGTH_BAND_BOUNDS[0])
+    for lo in LENGTH_BAND_BOUNDS[1:]:
+        expr = F.when(length >= lo, F.lit(lo)).otherwise(expr)
+    return expr
+
+
+def rating_by_text_length_band(clean: DataFrame) -> DataFrame:
+    """Cleaned reviews per text length band and star rating (NULL kept), to
+    relate the effort of a review to its rating.  Bands come from
+    review_text_length (NULL text counts as length 0)."""
+    n = F.col("review_text_length")
+    return (
+        clean.groupBy(length_band(n).alias("length_band"), band_floor(n).alias("min_length"), "rating")
+        .agg(F.count(F.lit(1)).alias("reviews"))
+        .orderBy("min_length", F.col("rating").asc_nulls_first())
+    )
+
+
+def reviewer_country_changes(clean: DataFrame) -> DataFrame:
+    """Profiles whose reviews carry more than one country: one row per (profile,
+    country) with that pair's reviews and the profile's number of countries.
+
+    A data-quality check on profile links.  The (profile, country) table is a
+    partial aggregate, so a placeholder profile holding a large share of rows
+    becomes one row per country before the shuffle; the per-profile country
+    count is joined back by profile, and no group is ever collected.
+    """
+    pairs = (
+        clean.where(F.col("profile_link").isNotNull() & F.col("country").isNotNull())
+        .groupBy("profile_link", "country")
+        .agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    several = (
+        pairs.groupBy("profile_link")
+        .agg(F.count(F.lit(1)).alias("countries"))
+        .where(F.col("countries") > 1)
+    )
+    return pairs.join(several, "profile_link").select("profile_link", "country", "reviews", "countries")

@@ -285,11 +285,19 @@ def volume_variety_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scale_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.scale_sweep(_clean_table(spark, folder), new_run_dir(spark, "scale_sweep"))
+    """Scale sweep over the cleaned table, which is stored once as Parquet so
+    that no copy repeats the cleaning."""
+    run = new_run_dir(spark, "scale_sweep")
+    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    return batch.scale_sweep(clean, run)
 
 
 def export_results(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.export_results(_clean_table(spark, folder), new_run_dir(spark, "export_results"))
+    """Write every result set as CSV; the cleaned table they all derive from is
+    stored once as Parquet first."""
+    run = new_run_dir(spark, "export_results")
+    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    return batch.export_results(clean, run)
 
 
 def review_batch_report(spark: SparkSession, folder: str) -> DataFrame:

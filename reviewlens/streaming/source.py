@@ -26,6 +26,7 @@ LANDING_SCHEMA = StructType([StructField("export_id", LongType(), True)] + RAW_S
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -34,9 +35,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     The de-duplication state grows with the distinct records seen; RocksDB keeps
     it on local disk with only a cache in memory and checkpoints it
     incrementally, where the default provider holds every key on the heap.
+    Unless the session says otherwise, each batch commits only a changelog of
+    the keys it added rather than a snapshot of the store.
     """
     if spark.conf.get(_PROVIDER_KEY, None) is None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    if spark.conf.get(_CHANGELOG_KEY, None) is None:
+        spark.conf.set(_CHANGELOG_KEY, "true")
 
 
 def raw_review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:

@@ -26,6 +26,13 @@ def _clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(tables.raw_review_rows(spark, folder))
 
 
+def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """The cleaned table stored as Parquet under ``run``, for jobs that read it
+    in several branches or jobs: de-duplication then runs once, and each branch
+    scans only the columns it uses."""
+    return tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+
+
 # ---- cleaning and stored copies -------------------------------------------------
 
 
@@ -87,8 +94,9 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 def variety_report(spark: SparkSession, folder: str) -> DataFrame:
     """Variety summary row; the country counts are written as CSV (reviews_by_country)."""
-    summary, countries = profiling.variety_report(_clean_table(spark, folder))
-    write_csv(countries, f"{new_run_dir(spark, 'variety_report')}/reviews_by_country", mode="overwrite")
+    run = new_run_dir(spark, "variety_report")
+    summary, countries = profiling.variety_report(_stored_clean(spark, folder, run))
+    write_csv(countries, f"{run}/reviews_by_country", mode="overwrite")
     return summary
 
 
@@ -127,8 +135,8 @@ def veracity_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid rows to a cleaned table and invalid rows with their flags to a
     quarantine table; return the quarantine table."""
-    valid, invalid = quality.quarantine_split(_clean_table(spark, folder))
     run = new_run_dir(spark, "quarantine_invalid_reviews")
+    valid, invalid = quality.quarantine_split(_stored_clean(spark, folder, run))
     valid.write.mode("overwrite").parquet(f"{run}/valid")
     invalid.write.mode("overwrite").parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
@@ -217,7 +225,8 @@ def reviewer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.sql_analytics_report(_clean_table(spark, folder))
+    """The six SQL answers over the cleaned table, stored once for all six."""
+    return batch.sql_analytics_report(_stored_clean(spark, folder, new_run_dir(spark, "sql_analytics")))
 
 
 # ---- velocity -------------------------------------------------------------------
@@ -231,7 +240,7 @@ def review_gaps(spark: SparkSession, folder: str) -> DataFrame:
     de-duplication shuffle.
     """
     run = new_run_dir(spark, "review_gaps")
-    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    clean = _stored_clean(spark, folder, run)
     gaps = tables.stage(temporal.review_gaps(clean), f"{run}/gaps")
     write_csv(gaps, f"{run}/velocity_analysis", mode="overwrite")
     return gaps
@@ -281,14 +290,15 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_variety_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.volume_variety_velocity(_clean_table(spark, folder))
+    """Volume, variety and velocity figures over the cleaned table, stored once."""
+    return batch.volume_variety_velocity(_stored_clean(spark, folder, new_run_dir(spark, "volume_variety_velocity")))
 
 
 def scale_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Scale sweep over the cleaned table, which is stored once as Parquet so
     that no copy repeats the cleaning."""
     run = new_run_dir(spark, "scale_sweep")
-    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    clean = _stored_clean(spark, folder, run)
     return batch.scale_sweep(clean, run)
 
 
@@ -296,7 +306,7 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
     """Write every result set as CSV; the cleaned table they all derive from is
     stored once as Parquet first."""
     run = new_run_dir(spark, "export_results")
-    clean = tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
+    clean = _stored_clean(spark, folder, run)
     return batch.export_results(clean, run)
 
 

@@ -6,9 +6,15 @@ left a quoted field open.  Each line is read twice, as if it started outside and
 inside a quoted field, giving two end states and two unquoted-comma counts.  The
 state at the start of every line then follows from a running composition over
 the file: the last line whose end state does not depend on its start state fixes
-the state, and every later line that flips it toggles it.  That composition is a
-running window per file (a file is also the unit a multi-line CSV reader works
-on), and the per-line reading is plain Java regular expressions in the JVM.
+the state, and every later line that flips it toggles it.  The per-line reading
+is plain Java regular expressions in the JVM.
+
+A file may hold a large share of all lines, so the composition never runs as
+one window over a whole file.  Lines are cut into fixed chunks of line numbers;
+each chunk is composed in its own window for both possible start states, the
+chunks' composed maps are composed per file over a table with one row per
+chunk, and every line then picks the variant for its chunk's real start state.
+The same carry gives each line the start of the record it belongs to.
 
 Field rules: commas separate fields; a field that starts with '"' is quoted and
 '""' inside it is one quote; text after a closing quote up to the next comma
@@ -66,46 +72,89 @@ def line_transitions(line: Column) -> Column:
     )
 
 
-def line_states(lines: DataFrame, file_key: str = "export_id") -> DataFrame:
+# Lines per chunk of the record-structure windows.
+DEFAULT_CHUNK_LINES = 1 << 20
+
+
+def _with_state_parts(df: DataFrame, keys: list[str], order: str, out_open: Column, in_open: Column, p: str) -> DataFrame:
+    """For an ordered run of boolean maps (each row maps a start state False to
+    ``out_open`` and True to ``in_open``), add ``{p}cv``: the end value of the
+    last constant map before the row (NULL if none), and ``{p}odd``: whether an
+    odd number of negating maps lies between it and the row.
+
+    The state at the start of a row, for a run started in state s, is then
+    ``coalesce({p}cv, s) != {p}odd``.
+    """
+    w_incl = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w_prev = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    is_const = out_open == in_open
+    flip = F.when(out_open & ~in_open, 1).otherwise(0)
+    df = df.withColumn(f"{p}flips", F.sum(flip).over(w_incl))
+    df = df.withColumn(f"{p}cv", F.last(F.when(is_const, out_open), ignorenulls=True).over(w_prev)).withColumn(
+        f"{p}fc", F.last(F.when(is_const, F.col(f"{p}flips")), ignorenulls=True).over(w_prev)
+    )
+    toggles = F.col(f"{p}flips") - flip - F.coalesce(F.col(f"{p}fc"), F.lit(0))
+    return df.withColumn(f"{p}odd", (toggles % 2) == 1).drop(f"{p}flips", f"{p}fc")
+
+
+def line_states(lines: DataFrame, file_key: str = "export_id", chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Add ``starts_open`` (a quoted field is open at the start of the line),
     ``record_start`` (line_no of the record the line belongs to) and ``commas``
-    (separating commas on this line)."""
-    t = lines.withColumn("_t", line_transitions(F.col("line")))
-    is_const = F.col("_t.out_open") == F.col("_t.in_open")
-    is_flip = F.col("_t.out_open") & ~F.col("_t.in_open")
-    w_incl = Window.partitionBy(file_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    w_prev = Window.partitionBy(file_key).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_flips", F.sum(F.when(is_flip, 1).otherwise(0)).over(w_incl)).withColumn(
-        "_is_const", is_const
+    (separating commas on this line).
+
+    Windows run per (file, chunk of ``chunk_lines`` line numbers) and per file
+    over one row per chunk, so no task holds more than a chunk of one file.
+    """
+    keys = [file_key, "_chunk"]
+    t = lines.withColumn("_t", line_transitions(F.col("line"))).withColumn(
+        "_chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines))
     )
-    t = t.withColumn(
-        "_const_value", F.last(F.when(F.col("_is_const"), F.col("_t.out_open")), ignorenulls=True).over(w_prev)
-    ).withColumn(
-        "_flips_at_const", F.last(F.when(F.col("_is_const"), F.col("_flips")), ignorenulls=True).over(w_prev)
+    t = _with_state_parts(t, keys, "line_no", F.col("_t.out_open"), F.col("_t.in_open"), "_l")
+    w_chunk = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    # Both readings of the chunk: started outside (_f) and inside (_t) a quote.
+    for name, s0 in (("f", False), ("t", True)):
+        so = F.coalesce(F.col("_lcv"), F.lit(s0)) != F.col("_lodd")
+        t = t.withColumn(f"_so_{name}", so)
+        t = t.withColumn(
+            f"_rs_{name}", F.max(F.when(~F.col(f"_so_{name}"), F.col("line_no"))).over(w_chunk)
+        ).withColumn(
+            f"_end_{name}", F.when(F.col(f"_so_{name}"), F.col("_t.in_open")).otherwise(F.col("_t.out_open"))
+        )
+    chunks = t.groupBy(*keys).agg(
+        F.max_by(F.struct("_end_f", "_end_t"), "line_no").alias("_e"),
+        F.max(F.when(~F.col("_so_f"), F.col("line_no"))).alias("_mf"),
+        F.max(F.when(~F.col("_so_t"), F.col("line_no"))).alias("_mt"),
     )
-    flips_before = F.col("_flips") - F.when(is_flip, 1).otherwise(0)
-    toggles = flips_before - F.coalesce(F.col("_flips_at_const"), F.lit(0))
-    base = F.coalesce(F.col("_const_value"), F.lit(False))
-    starts_open = base != ((toggles % 2) == 1)
-    t = t.withColumn("starts_open", starts_open)
+    chunks = _with_state_parts(chunks, [file_key], "_chunk", F.col("_e._end_f"), F.col("_e._end_t"), "_c")
+    chunks = chunks.withColumn("_start", F.coalesce(F.col("_ccv"), F.lit(False)) != F.col("_codd"))
+    w_before = Window.partitionBy(file_key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn(
+        "_carry_rs", F.max(F.when(F.col("_start"), F.col("_mt")).otherwise(F.col("_mf"))).over(w_before)
+    ).select(*keys, "_start", "_carry_rs")
+
+    t = t.join(chunks, keys)
+    inside = F.col("_start")
+    t = t.withColumn("starts_open", F.when(inside, F.col("_so_t")).otherwise(F.col("_so_f")))
     t = t.withColumn(
         "record_start",
-        F.max(F.when(~F.col("starts_open"), F.col("line_no"))).over(w_incl),
+        F.coalesce(F.when(inside, F.col("_rs_t")).otherwise(F.col("_rs_f")), F.col("_carry_rs")),
     ).withColumn(
         "commas",
         F.when(F.col("starts_open"), F.col("_t.in_commas")).otherwise(F.col("_t.out_commas")),
     )
-    return t.drop("_t", "_flips", "_is_const", "_const_value", "_flips_at_const")
+    return t.drop(
+        "_t", "_chunk", "_lcv", "_lodd", "_so_f", "_so_t", "_rs_f", "_rs_t", "_end_f", "_end_t", "_start", "_carry_rs"
+    )
 
 
 def _is_blank_line(line: Column) -> Column:
     return (line == "") | (line == "\r")
 
 
-def csv_records(lines: DataFrame, file_key: str = "export_id") -> DataFrame:
+def csv_records(lines: DataFrame, file_key: str = "export_id", chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per record (header and blank lines excluded): file key,
     ``line_no`` where it starts, ``fields`` (unquoted commas + 1) and ``lines``."""
-    s = line_states(lines, file_key)
+    s = line_states(lines, file_key, chunk_lines)
     s = s.withColumn("_blank", _is_blank_line(F.col("line")) & ~F.col("starts_open"))
     recs = s.groupBy(file_key, "record_start").agg(
         (F.sum("commas") + 1).cast("int").alias("fields"),
@@ -117,9 +166,11 @@ def csv_records(lines: DataFrame, file_key: str = "export_id") -> DataFrame:
     )
 
 
-def malformed_records(lines: DataFrame, file_key: str = "export_id", expected_fields: int = 9) -> DataFrame:
+def malformed_records(
+    lines: DataFrame, file_key: str = "export_id", expected_fields: int = 9, chunk_lines: int = DEFAULT_CHUNK_LINES
+) -> DataFrame:
     """Records whose field count is not ``expected_fields``, with their start line."""
-    return csv_records(lines, file_key).where(F.col("fields") != expected_fields).select(
+    return csv_records(lines, file_key, chunk_lines).where(F.col("fields") != expected_fields).select(
         file_key, "line_no", "fields"
     )
 
@@ -129,7 +180,9 @@ def line_counts(lines: DataFrame, file_key: str = "export_id") -> DataFrame:
     return lines.groupBy(file_key).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def export_audit(lines: DataFrame, file_key: str = "export_id", expected_fields: int = 9) -> DataFrame:
+def export_audit(
+    lines: DataFrame, file_key: str = "export_id", expected_fields: int = 9, chunk_lines: int = DEFAULT_CHUNK_LINES
+) -> DataFrame:
     """Per file: lines, records, short and long records, and whether lines end in \\r.
 
     A file counts as \\r\\n when its first (header) line ends in \\r.
@@ -140,7 +193,7 @@ def export_audit(lines: DataFrame, file_key: str = "export_id", expected_fields:
             F.max(F.when(F.col("line_no") == 1, F.col("line").endswith("\r"))), F.lit(False)
         ).alias("crlf"),
     )
-    recs = csv_records(lines, file_key).groupBy(file_key).agg(
+    recs = csv_records(lines, file_key, chunk_lines).groupBy(file_key).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("fields") < expected_fields).alias("short_records"),
         F.count_if(F.col("fields") > expected_fields).alias("long_records"),

@@ -7,9 +7,11 @@ from __future__ import annotations
 import csv
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from reviewlens.sources.lines import csv_records, export_audit, malformed_records
+from reviewlens.sources.lines import DEFAULT_CHUNK_LINES, csv_records, export_audit, malformed_records
 
 HEADER = "Reviewer Name,Profile Link,Country,Review Count,Review Date,Rating,Review Title,Review Text,Date of Experience"
 
@@ -61,14 +63,28 @@ def _line_table(spark, files):
     return spark.createDataFrame(rows, "export_id long, line_no long, line string")
 
 
-def test_records_match_python_csv_reader(spark):
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 7, DEFAULT_CHUNK_LINES])
+def test_records_match_python_csv_reader(spark, chunk_lines):
+    # Small chunks put record and quote boundaries across chunk edges.
     rng = random.Random(7)
     files = {fid: _file(rng) for fid in range(1, 61)}
     expected = sorted(r for fid, lines in files.items() for r in _expected(fid, lines))
-    got = sorted(tuple(r) for r in csv_records(_line_table(spark, files)).collect())
+    got = sorted(tuple(r) for r in csv_records(_line_table(spark, files), chunk_lines=chunk_lines).collect())
     assert got == expected
 
 
+def test_one_large_file_in_small_chunks(spark):
+    rng = random.Random(11)
+    big = [HEADER]
+    for _ in range(40):
+        big += _file(rng)[1:]
+    files = {1: big, 2: _file(rng)}
+    expected = sorted(r for fid, lines in files.items() for r in _expected(fid, lines))
+    for chunk_lines in (4, 50):
+        got = sorted(tuple(r) for r in csv_records(_line_table(spark, files), chunk_lines=chunk_lines).collect())
+        assert got == expected
+
+
 def test_malformed_and_audit(spark):
     files = {
         1: [HEADER, "a,b,c,d,e,f,g,h,i", 'a,b,c,d,e,f,g,"multi', 'line",i', "only,two", ""],

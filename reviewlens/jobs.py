@@ -274,7 +274,9 @@ def velocity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviewer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.reviewer_gap_stats(_clean_table(spark, folder))
+    """Per-reviewer gap figures; the cleaned table is stored once, since the
+    per-reviewer lag reads it in two branches (rows and per-bucket carry)."""
+    return temporal.reviewer_gap_stats(_stored_clean(spark, folder, new_run_dir(spark, "reviewer_gap_stats")))
 
 
 # ---- composite runs -------------------------------------------------------------

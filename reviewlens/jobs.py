@@ -255,9 +255,11 @@ def gap_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reviews_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily counts; also written as CSV (reviews_by_time)."""
-    by_day = temporal.reviews_by_day(_clean_table(spark, folder))
-    write_csv(by_day, f"{new_run_dir(spark, 'reviews_by_day')}/reviews_by_time", mode="overwrite")
+    """Daily counts, ascending; stored once, then also written as CSV
+    (reviews_by_time) from the stored copy."""
+    run = new_run_dir(spark, "reviews_by_day")
+    by_day = tables.stage(temporal.reviews_by_day(_clean_table(spark, folder)), f"{run}/by_day").orderBy("date")
+    write_csv(by_day, f"{run}/reviews_by_time", mode="overwrite")
     return by_day
 
 

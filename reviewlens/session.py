@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for jobs that checkpoint and that run library code in Python workers.
+
+    Checkpoints go to the session's shared folder.  Workers get the library's own folder
+    on their path, in case only the calling program has it there.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    home = str(Path(__file__).resolve().parent.parent)
+    paths = sc.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if home not in paths:
+        sc.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])

@@ -43,23 +43,21 @@ def measures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     filled = lambda line: F.rlike(line, F.lit("[^ \\t-\\r]"))
     count = lambda chars: F.regexp_count(text, F.lit(f"[{chars}]")).cast("bigint")
-    of_words = lambda found: F.struct(
+    measured = lambda found, lines: F.struct(
         F.size(found).cast("bigint").alias("n_words"),
         F.length(F.array_join(found, "")).cast("bigint").alias("word_chars"),
         _repeated_words(found).alias("n_repeat_words"),
-    )
-    of_lines = lambda lines: F.struct(
         F.size(lines).cast("bigint").alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-    )
-    return docs.select(
-        "doc_id",
-        bind(words(text), of_words).alias("words"),
-        bind(F.filter(F.split(text, "\n"), filled), of_lines).alias("lines"),
         count(SYMBOLS).alias("n_symbols"),
         count("A-Z").alias("n_capitals"),
         count("!?").alias("n_shouts"),
-    ).select("doc_id", "words.*", "lines.*", "n_symbols", "n_capitals", "n_shouts")
+        F.regexp_count(text, F.lit("([!-/:-@])\\1")).cast("bigint").alias("n_doubled_marks"),
+    )
+    lines = F.filter(F.split(text, "\n"), filled)
+    row = bind(words(text), lambda found: bind(lines, lambda kept: measured(found, kept)))
+    # A generator keeps the optimizer from working the row out again for each of its columns.
+    return docs.select("doc_id", F.inline(F.array(row)))
 
 
 def rules() -> dict[str, Column]:
@@ -75,6 +73,7 @@ def rules() -> dict[str, Column]:
         "new_phrases": vote(a_word("n_repeat_words"), 0.05, 0.2),
         "few_capitals": vote(F.col("n_capitals") / F.greatest("word_chars", F.lit(1)), 0.15, 0.4),
         "few_shouts": vote(a_word("n_shouts"), 0.05, 0.3),
+        "single_marks": vote(a_word("n_doubled_marks"), 0.05, 0.2),
     }
 
 
@@ -93,11 +92,11 @@ def estimate(votes: DataFrame, names: list[str], rounds: int = 50) -> tuple[dict
     """Rule accuracies and the share of good texts, by expectation-maximisation.
 
     Spark counts the vote patterns of all texts, at most 3 ** rules of them; the rounds
-    then work on these counts.  A rule is held to be right more often than not, which
-    tells good from bad.  Without rows the start values stay.
+    then work on these counts.  A good vote is never held to speak against a text, which
+    tells the two kinds apart.  Without rows the start values stay.
     """
     patterns = [(row[:-1], row[-1]) for row in votes.groupBy(*names).count().collect()]
-    parameters, prior = {name: (0.8, 0.8) for name in names}, 0.8
+    parameters, prior = {name: (0.98, 0.3) for name in names}, 0.6
     total = sum(count for _, count in patterns)
     for _ in range(rounds if total else 0):
         steps = list(weights(parameters).values())
@@ -117,8 +116,9 @@ def estimate(votes: DataFrame, names: list[str], rounds: int = 50) -> tuple[dict
                         said[rule][kind] += mass
                         right[rule][kind] += mass * (vote == kind)
         prior = min(0.99, max(0.01, good_texts / total))
-        rate = lambda rule, kind: min(0.98, max(0.55, right[rule][kind] / said[rule][kind]))
-        parameters = {name: (rate(i, 1), rate(i, 0)) for i, name in enumerate(names)}
+        for i, name in enumerate(names):
+            on_bad, on_good = (min(0.99, max(0.01, r / s)) for r, s in zip(right[i], said[i], strict=True))
+            parameters[name] = (on_good, min(0.99, max(on_bad, 1.005 - on_good)))
     return parameters, prior
 
 
@@ -138,7 +138,7 @@ def judge(docs: DataFrame, least: float = 0.5) -> DataFrame:
     ten words and those of which over a fifth repeats fail whatever the votes.
     """
     votes = rules()
-    measured = measures(docs).select("*", *[v.alias(name) for name, v in votes.items()]).checkpoint()
+    measured = measures(docs).checkpoint().select("*", *[v.alias(name) for name, v in votes.items()])
     parameters, prior = estimate(measured, list(votes))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = measured.withColumns({"quality": posterior(parameters, prior), "base_failed": failed})

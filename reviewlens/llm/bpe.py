@@ -33,7 +33,7 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded words that a worker keeps between batches.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 RUNS_AT_ONCE = 1 << 18
 
 
@@ -113,15 +113,19 @@ class Codec:
         for char, byte in byte_of.items():
             self.id_of_byte[byte] = ids[char]
         self.added = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.added.items()}
-        self.byte_of = byte_of
+        bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in ids.items()}
+        bytes_of |= {i: token.encode() for token, i in self.added.items()}
+        table = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(table), np.uint8)
+        self.token_lengths = np.array([len(t) for t in table], np.int64)
+        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.cutter = Tokenizer.from_str(vocabulary).pre_tokenizer
         self.agreed: dict[str, bool] = {chr(i): True for i in range(128)}
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.openings: dict[str, int] = {}
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.int32)
 
@@ -229,15 +233,17 @@ class Codec:
         self.flat = np.concatenate([self.flat, _take_runs(flat, starts[at], counts[at])])
         return added
 
-    def _learn(self, pieces: list[str]) -> None:
-        fresh = [p for p in dict.fromkeys(pieces) if p not in self.known]
+    def _learn(self, known: dict[str, int], parts: list[str], before: str) -> np.ndarray:
+        """Where distinct parts are kept, each with what stands before it; new ones are encoded."""
+        fresh = [p for p in parts if p not in known]
         if fresh:
-            places = self._add([WORD.findall(p) for p in fresh]).tolist()
-            self.known.update(zip(fresh, places, strict=True))
+            places = self._add([WORD.findall(before + p) for p in fresh]).tolist()
+            known.update(zip(fresh, places, strict=True))
+        return np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's ids begin and end."""
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) + len(self.openings) > KEPT_WORDS:
             self._forget()
         texts = pc.fill_null(texts, "")
         # Words begin at spaces, so the parts between single spaces can be encoded apart.
@@ -255,9 +261,9 @@ class Codec:
         for token in [*self.added, *strange]:
             odd |= np.asarray(pc.match_substring(texts, token))
         heads = codes[bounds[:-1]]  # a text's first part has no space before it
-        self._learn([" " + p for p in parts] + [parts[c] for c in set(heads.tolist())])
-        entries = np.fromiter((self.known[" " + p] for p in parts), np.int64, len(parts))[codes]
-        entries[bounds[:-1]] = [self.known[parts[c]] for c in heads.tolist()]
+        entries = self._learn(self.known, parts, " ")[codes]
+        opening, place = np.unique(heads, return_inverse=True)
+        entries[bounds[:-1]] = self._learn(self.openings, [parts[c] for c in opening.tolist()], "")[place]
         if odd.any():  # such texts are cut by the tokenizer library, and kept as one piece each
             whole = np.flatnonzero(odd)
             keep = np.repeat(~odd, np.diff(bounds))
@@ -271,10 +277,13 @@ class Codec:
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The texts of lists of ids; broken UTF-8 becomes replacement characters."""
-        return [
-            None if row is None else b"".join(map(self.bytes_of.__getitem__, row)).decode("utf-8", "replace")
-            for row in (r.as_py() if not r.is_valid else np.asarray(r.values).tolist() for r in ids)
-        ]
+        bounds = np.asarray(ids.offsets).astype(np.int64)
+        tokens = np.asarray(ids.values)[bounds[0] : bounds[-1]]
+        lengths = self.token_lengths[tokens]
+        data = _take_runs(self.token_bytes, self.token_starts[tokens], lengths).tobytes()
+        ends = np.append(0, np.cumsum(lengths))[bounds - bounds[0]].tolist()
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
+        return [t if known else None for t, known in zip(texts, np.asarray(ids.is_valid()), strict=True)]
 
 
 @lru_cache(maxsize=2)

@@ -30,30 +30,24 @@ def terms(text: Column, length: int = 5) -> Column:
     return bind(words(text), runs)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], length: int = 5, carry: str | None = None) -> DataFrame:
+def fingerprints(texts: DataFrame, keys: list[str], length: int = 5, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per key with its ``fingerprint`` (bigint) and ``n_terms``.
 
-    texts: the key columns and ``text``; other columns are not read, but for ``carry``,
-    one value a key that is handed on.  A null text or one without words has no terms and
+    texts: the key columns and ``text``; other columns are not read, but for those in
+    ``carry``, numbers that are handed on.  A null text or one without words has no terms and
     fingerprint 0.  Rows of one key count as one text.
     """
-    handed = F.col(carry) if carry else F.lit(None).cast("string")
-    votes = texts.select(
-        *keys, handed.alias("handed"), F.posexplode_outer(terms(F.col("text"), length)).alias("place", "term")
-    )
-    first = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("handed"))
+    votes = texts.select(*keys, *carry, F.explode_outer(terms(F.col("text"), length)).alias("term"))
     lanes = [
         F.sum(F.shiftrightunsigned("term", k).bitwiseAND(F.lit(LANES))).alias(f"votes{k}") for k in range(HALF)
     ]
-    counted = votes.groupBy(*keys).agg(F.count("term").alias("n_terms"), F.min(first).alias("handed"), *lanes)
+    counted = votes.groupBy(*keys).agg(F.count("term").alias("n_terms"), *[F.max(c).alias(c) for c in carry], *lanes)
     low = lambda k: F.col(f"votes{k}").bitwiseAND(F.lit(0xFFFFFFFF))
     high = lambda k: F.shiftrightunsigned(f"votes{k}", HALF)
     bit = lambda votes, k: F.when(votes * 2 > F.col("n_terms"), F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(0)
     bits = [bit(low(k), k) for k in range(HALF)] + [bit(high(k), k + HALF) for k in range(HALF)]
     whole = reduce(lambda a, b: a.bitwiseOR(b), [b.cast("bigint") for b in bits])
-    return counted.select(
-        *keys, "n_terms", whole.alias("fingerprint"), *([F.col("handed").alias(carry)] if carry else [])
-    )
+    return counted.select(*keys, "n_terms", whole.alias("fingerprint"), *carry)
 
 
 def likeness(a: Column, b: Column) -> Column:

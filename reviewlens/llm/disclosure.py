@@ -29,6 +29,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
+ALL_WORDS = "*"
 #: Words on either side of an entity that may give it away, and how far they are looked for.
 NEAR_WORDS, NEAR_CHARACTERS = 5, 120
 
@@ -105,7 +106,10 @@ def entities(text: Column) -> Column:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(term, occurrences) over all texts; counted in each task before anything is shuffled."""
+    """(term, occurrences) over all texts; counted in each task before anything is shuffled.
+
+    The term ``ALL_WORDS`` stands for all of them together.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,6 +119,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 for token, n in zip(tokens.field(0).to_pylist(), tokens.field(1).to_pylist(), strict=True):
                     for word in WORD.findall(token):
                         total[word.lower()] += n
+                total[ALL_WORDS] = sum(total.values())
                 yield pa.RecordBatch.from_pydict({"term": list(total), "occurrences": list(total.values())})
 
     partial = docs.select("text").mapInArrow(count, "term string, occurrences bigint")
@@ -137,9 +142,11 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8,
         .agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
         .where(F.col("passages") >= passages)
     )
-    counts = word_counts(docs)
+    all_words = docs.sparkSession.range(1).select(F.lit(ALL_WORDS).alias("term"))
+    wanted = together.select("term").distinct().unionByName(all_words)
+    counts = word_counts(docs).join(wanted, "term").checkpoint()
     seen = near.groupBy("kind", "entity").agg((F.count("*") * 2 * NEAR_WORDS).alias("places"))
-    total = counts.agg(F.sum("occurrences").alias("total"))
+    total = counts.where(F.col("term") == ALL_WORDS).agg(F.sum("occurrences").alias("total"))
     of_entity = -F.log2(F.least(F.lit(0.5), F.col("places") / F.col("total")))
     left_open = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("occurrences")))
     known = together.join(counts, "term").join(seen, ["kind", "entity"]).crossJoin(F.broadcast(total))

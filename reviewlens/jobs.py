@@ -15,6 +15,7 @@ from reviewlens.operators.cleaning import clean_reviews as _clean
 from reviewlens.operators.cleaning import drop_duplicates as _drop_duplicates
 from reviewlens.operators.scaling import replicate_union as _replicate
 from reviewlens.plans import batch
+from reviewlens.schema import RAW_COLUMNS
 from reviewlens.session import ensure_utc, new_run_dir
 from reviewlens.sources import lines as line_ops
 from reviewlens.sources import tables
@@ -224,6 +225,17 @@ def reviewer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.reviewer_country_changes(_clean_table(spark, folder))
 
 
+def reviewer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Name changes over the exported reviews and their later versions."""
+    exported = tables.read_table(spark, folder, "review_rows").select(*RAW_COLUMNS)
+    changed = tables.read_table(spark, folder, "review_changes").where(~F.col("removed")).select(*RAW_COLUMNS)
+    return analytics.reviewer_name_changes(exported.unionByName(changed))
+
+
+def rating_drift_by_review_count(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_drift_by_review_count(_clean_table(spark, folder))
+
+
 def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The six SQL answers over the cleaned table, stored once for all six."""
     return batch.sql_analytics_report(_stored_clean(spark, folder, new_run_dir(spark, "sql_analytics")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.keys import row_key
+
 REVIEWS_VIEW = "reviews"
 
 # The six fixed questions over the cleaned table registered as `reviews`.
@@ -241,3 +243,33 @@ def reviewer_country_changes(clean: DataFrame) -> DataFrame:
         .where(F.col("countries") > 1)
     )
     return pairs.join(several, "profile_link").select("profile_link", "country", "reviews", "countries")
+
+
+def reviewer_name_changes(raw: DataFrame) -> DataFrame:
+    """Profiles whose records carry more than one display name, to spot renamed or shared links.
+
+    raw: the nine review columns as exported.  One row per (profile, name) with the
+    distinct records that carry the pair and the profile's number of names; names are
+    compared exactly.  Records without a profile or name are left out.
+    """
+    named = raw.where(F.col("profile_link").isNotNull() & F.col("reviewer_name").isNotNull())
+    records = named.select("profile_link", "reviewer_name", row_key().alias("row_key")).distinct()
+    pairs = records.groupBy("profile_link", "reviewer_name").agg(F.count(F.lit(1)).alias("reviews"))
+    several = pairs.groupBy("profile_link").agg(F.count(F.lit(1)).alias("names")).where("names > 1")
+    return pairs.join(several, "profile_link").select("profile_link", "reviewer_name", "reviews", "names")
+
+
+def rating_drift_by_review_count(clean: DataFrame) -> DataFrame:
+    """Reviews and mean rating per band of the reviewer's reported total, new to seasoned."""
+    total = F.col("review_count")
+    band = (
+        F.when(total == 1, "1")
+        .when(total.between(2, 9), "2-9")
+        .when(total.between(10, 99), "10-99")
+        .when(total >= 100, "100+")
+    )
+    return clean.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("rating").alias("rated_reviews"),
+        F.avg("rating").alias("average_rating"),
+    )

@@ -7,7 +7,7 @@ under a run folder the job creates itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import duration_units
@@ -139,28 +139,17 @@ def result_sets(clean: DataFrame, performance: DataFrame | None) -> dict[str, Da
     return sets
 
 
-def count_csv_rows(spark: SparkSession, path: str) -> int:
-    """Data rows in a CSV folder written by ``write_csv`` (headers excluded)."""
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-        .count()
-    )
-
-
 def export_results(clean: DataFrame, run_dir: str, scales=DEFAULT_SCALES) -> DataFrame:
     """Write the ten result sets as CSV folders under ``run_dir`` and report the
-    data rows each holds, counted by reading the folder back."""
+    data rows each holds, counted as they are written."""
     spark = clean.sparkSession
     performance = scale_sweep(clean, f"{run_dir}/scale_sweep", scales)
     written = []
     for name, df in result_sets(clean, performance).items():
         path = f"{run_dir}/{name}"
-        write_csv(df, path, mode="overwrite")
-        written.append((name, count_csv_rows(spark, path)))
+        count = Observation()
+        write_csv(df.observe(count, F.count(F.lit(1)).alias("rows")), path, mode="overwrite")
+        written.append((name, count.get["rows"]))
     return spark.createDataFrame(written, "result_set string, rows bigint")
 
 
@@ -180,7 +169,7 @@ def sql_analytics_report(clean: DataFrame) -> DataFrame:
     as JSON."""
     parts = []
     for name, df in analytics.sql_analytics(clean).items():
-        parts.append(df.select(F.lit(name).alias("question"), F.to_json(F.struct(*df.columns)).alias("row")))
+        parts.append(df.select(F.lit(name).alias("question"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

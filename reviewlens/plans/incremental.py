@@ -48,10 +48,6 @@ LOG_SCHEMA = StructType(
     ]
 )
 
-# New keys up to this many are broadcast to filter the stored keys (32 bytes
-# each, so at most 64 MB).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def _data(table_dir: str) -> str:
     return f"{table_dir}/data"
@@ -92,16 +88,12 @@ def new_records(
     table_dir: str,
     source: str,
     raw: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Distinct records of ``raw`` not yet in the table (other than ``source``'s
     own folder), cleaned, with their record key."""
     keyed = raw_reviews(raw).withColumn("row_key", row_key()).dropDuplicates(["row_key"])
     stored = _stored_keys(spark, table_dir, source)
     if stored is not None:
-        keys = keyed.select("row_key")
-        if keys.count() <= broadcast_rows:
-            stored = stored.join(F.broadcast(keys), "row_key", "left_semi")
         keyed = keyed.join(stored, "row_key", "left_anti")
     return keyed.select(*parsed_columns(), "row_key")
 
@@ -112,12 +104,11 @@ def commit_source(
     source: str,
     raw: DataFrame,
     names: list[str] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> int:
     """Add one commit's new records to the folder of ``source`` and log every
     name in ``names`` (default: the source itself); returns rows added."""
     target = f"{_data(table_dir)}/source={source}"
-    new_records(spark, table_dir, source, raw, broadcast_rows).write.mode("overwrite").parquet(target)
+    new_records(spark, table_dir, source, raw).write.mode("overwrite").parquet(target)
     added = spark.read.parquet(target).count()
     logged = names or [source]
     entry = spark.createDataFrame(
@@ -133,7 +124,6 @@ def ingest(
     exports: list[tuple[str, str]],
     history: DataFrame | None = None,
     exports_per_commit: int = 1,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Bring the table up to date and return it.
 
@@ -145,11 +135,11 @@ def ingest(
     """
     done = ingested_sources(spark, table_dir)
     if history is not None and "history" not in done:
-        commit_source(spark, table_dir, "history", history, broadcast_rows=broadcast_rows)
+        commit_source(spark, table_dir, "history", history)
     pending = [(name, path) for name, path in exports if name not in done]
     for i in range(0, len(pending), exports_per_commit):
         group = pending[i : i + exports_per_commit]
         raw = read_review_csv(spark, [path for _, path in group], multiline=True)
         names = [name for name, _ in group]
-        commit_source(spark, table_dir, names[0], raw, names, broadcast_rows)
+        commit_source(spark, table_dir, names[0], raw, names)
     return read_table(spark, table_dir)

@@ -27,12 +27,8 @@ def review_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical lines of raw export files; copies of a (export_id, line_no) are dropped."""
-    return (
-        read_table(spark, folder, "export_lines")
-        .select("export_id", "line_no", "line")
-        .dropDuplicates(["export_id", "line_no"])
-    )
+    """Physical lines of raw export files."""
+    return read_table(spark, folder, "export_lines").select("export_id", "line_no", "line")
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

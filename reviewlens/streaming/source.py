@@ -29,6 +29,10 @@ _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 _CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
+#: Older than any file: a hundred years.
+ANY_AGE = "36500d"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session names a provider.
 
@@ -45,11 +49,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def raw_review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw records (export_id and the nine review columns) from ``landing``."""
+    """Stream of raw records (export_id and the nine review columns) from ``landing``.
+
+    Files are read whatever their modification time, so that one which lands late with
+    an old time isn't skipped.  The query's progress log therefore remembers every file.
+    """
     return (
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", False)
         .parquet(landing)
         .select("export_id", *RAW_COLUMNS)

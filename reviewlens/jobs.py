@@ -228,7 +228,7 @@ def reviewer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Name changes over the exported reviews and their later versions."""
     exported = tables.read_table(spark, folder, "review_rows").select(*RAW_COLUMNS)
-    changed = tables.read_table(spark, folder, "review_changes").where(~F.col("removed")).select(*RAW_COLUMNS)
+    changed = tables.read_table(spark, folder, "review_changes").where("not removed").select(*RAW_COLUMNS)
     return analytics.reviewer_name_changes(exported.unionByName(changed))
 
 

@@ -54,15 +54,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+#: Rows that a Python worker gets at once.
+BATCH_ROWS = 1200
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def prepare(spark: SparkSession) -> None:
     """Ready a session for jobs that checkpoint and that run library code in Python workers.
 
     Checkpoints go to the session's shared folder.  Workers get the library's own folder
-    on their path, in case only the calling program has it there.
+    on their path, in case only the calling program has it there.  Unless the session says
+    otherwise, they get texts in small batches, so that their memory stays low.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
+    if spark.conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, BATCH_ROWS)
     home = str(Path(__file__).resolve().parent.parent)
     paths = sc.environment.get("PYTHONPATH", "").split(os.pathsep)
     if home not in paths:

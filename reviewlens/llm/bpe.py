@@ -33,7 +33,7 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded words that a worker keeps between batches.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 RUNS_AT_ONCE = 1 << 18
 
 

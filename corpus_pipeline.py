@@ -39,10 +39,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
-    Near copies share nine tenths of their word triples, as in ``near_copies``.
+    Near copies share four fifths of their runs of five words.
     """
     prepare(spark)
-    groups = jaccard_components(docs, words=3, percent=90)
+    groups = jaccard_components(docs, words=5, percent=80)
     copies = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

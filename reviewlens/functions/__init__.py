@@ -5,7 +5,6 @@ from reviewlens.functions.parsing import (
     duration_units,
     is_blank,
     month_label,
-    null_flag,
     parse_rating,
     parse_review_count,
     parse_review_date,

@@ -116,11 +116,6 @@ def month_label(c: ColumnOrName) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def null_flag(c: ColumnOrName) -> Column:
-    """1 when the value is NULL, else 0."""
-    return F.when(_col(c).isNull(), 1).otherwise(0)
-
-
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """part / whole * 100, NULL when whole is 0 or NULL."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * 100.0

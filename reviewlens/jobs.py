@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import analytics, profiling, quality, temporal
+from reviewlens.operators.cleaning import clean_columns
 from reviewlens.operators.cleaning import clean_reviews as _clean
+from reviewlens.operators.changes import apply_changes, changes_without_review
 from reviewlens.operators.cleaning import drop_duplicates as _drop_duplicates
 from reviewlens.operators.scaling import replicate_union as _replicate
 from reviewlens.plans import batch
@@ -34,6 +36,17 @@ def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return tables.stage(_clean_table(spark, folder), f"{run}/cleaned")
 
 
+def _clean_columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The named columns of the cleaned table, for jobs that need no others."""
+    ensure_utc(spark)
+    return clean_columns(tables.raw_review_rows(spark, folder), *columns)
+
+
+def _stored_columns(spark: SparkSession, folder: str, run: str, *columns: str) -> DataFrame:
+    """``_stored_clean`` with the named columns only."""
+    return tables.stage(_clean_columns(spark, folder, *columns), f"{run}/cleaned")
+
+
 # ---- cleaning and stored copies -------------------------------------------------
 
 
@@ -48,6 +61,21 @@ def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def current_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned table with all later changes applied, and in a quarantine table
+    the changes that name no review; return the stored table.
+
+    Both are worked out from the whole input and written to a new folder, so that a
+    rerun, or a restart after a stop, gives the same table.
+    """
+    changes = tables.read_table(spark, folder, "review_changes")
+    run = new_run_dir(spark, "current_reviews")
+    unknown = changes_without_review(changes)
+    current = apply_changes(_clean_table(spark, folder), changes)
+    unknown.write.parquet(f"{run}/quarantine")
+    return tables.stage(current, f"{run}/current")
+
+
 def drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return _drop_duplicates(tables.raw_review_rows(spark, folder))
 
@@ -82,21 +110,21 @@ def volume_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.unique_countries(_clean_table(spark, folder))
+    return profiling.unique_countries(_clean_columns(spark, folder, "country"))
 
 
 def text_length_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.text_length_stats(_clean_table(spark, folder))
+    return profiling.text_length_stats(_clean_columns(spark, folder, "review_text_length"))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.top_countries(_clean_table(spark, folder))
+    return profiling.top_countries(_clean_columns(spark, folder, "country"))
 
 
 def variety_report(spark: SparkSession, folder: str) -> DataFrame:
     """Variety summary row; the country counts are written as CSV (reviews_by_country)."""
     run = new_run_dir(spark, "variety_report")
-    summary, countries = profiling.variety_report(_stored_clean(spark, folder, run))
+    summary, countries = profiling.variety_report(_stored_columns(spark, folder, run, "country", "review_text_length"))
     write_csv(countries, f"{run}/reviews_by_country", mode="overwrite")
     return summary
 
@@ -113,11 +141,11 @@ def duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.invalid_ratings(_clean_table(spark, folder))
+    return quality.invalid_ratings(_clean_columns(spark, folder, "rating"))
 
 
 def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.invalid_dates(_clean_table(spark, folder))
+    return quality.invalid_dates(_clean_columns(spark, folder, "review_date"))
 
 
 def empty_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,55 +202,55 @@ def late_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "total_reviews")
+    return analytics.total_reviews(_clean_columns(spark, folder))
 
 
 def average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "average_rating")
+    return analytics.average_rating(_clean_columns(spark, folder, "rating"))
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "rating_distribution")
+    return analytics.rating_distribution(_clean_columns(spark, folder, "rating"))
 
 
 def reviews_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "reviews_by_country")
+    return analytics.reviews_by_country(_clean_columns(spark, folder, "country"))
 
 
 def reviews_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "reviews_by_year_month")
+    return analytics.reviews_by_year_month(_clean_columns(spark, folder, "review_year", "review_month"))
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.sql_question(_clean_table(spark, folder), "top_reviewers")
+    return analytics.top_reviewers(_clean_columns(spark, folder, "reviewer_name", "review_count"))
 
 
 def top_country_share(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_country_share(_clean_table(spark, folder))
+    return analytics.top_country_share(_clean_columns(spark, folder, "country"))
 
 
 def country_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.country_rating_distribution(_clean_table(spark, folder))
+    return analytics.country_rating_distribution(_clean_columns(spark, folder, "country", "rating"))
 
 
 def reviews_per_reviewer(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.reviews_per_reviewer(_clean_table(spark, folder))
+    return analytics.reviews_per_reviewer(_clean_columns(spark, folder, "profile_link", "reviewer_name", "review_count", "review_date"))
 
 
 def monthly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_average_rating(_clean_table(spark, folder))
+    return analytics.monthly_average_rating(_clean_columns(spark, folder, "review_date", "review_year", "review_month", "rating"))
 
 
 def country_monthly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.country_monthly_average_rating(_clean_table(spark, folder))
+    return analytics.country_monthly_average_rating(_clean_columns(spark, folder, "country", "review_date", "review_year", "review_month", "rating"))
 
 
 def rating_by_text_length_band(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rating_by_text_length_band(_clean_table(spark, folder))
+    return analytics.rating_by_text_length_band(_clean_columns(spark, folder, "review_text_length", "rating"))
 
 
 def reviewer_country_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.reviewer_country_changes(_clean_table(spark, folder))
+    return analytics.reviewer_country_changes(_clean_columns(spark, folder, "profile_link", "country"))
 
 
 def reviewer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,12 +261,16 @@ def reviewer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_drift_by_review_count(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rating_drift_by_review_count(_clean_table(spark, folder))
+    return analytics.rating_drift_by_review_count(_clean_columns(spark, folder, "review_count", "rating"))
+
+
+def rating_by_word(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_by_word(_clean_columns(spark, folder, "rating", "review_title", "review_text"))
 
 
 def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The six SQL answers over the cleaned table, stored once for all six."""
-    return batch.sql_analytics_report(_stored_clean(spark, folder, new_run_dir(spark, "sql_analytics")))
+    return batch.sql_analytics_report(_stored_columns(spark, folder, new_run_dir(spark, "sql_analytics"), "rating", "country", "review_year", "review_month", "reviewer_name", "review_count"))
 
 
 # ---- velocity -------------------------------------------------------------------
@@ -259,38 +291,38 @@ def review_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.gap_stats(_clean_table(spark, folder))
+    return temporal.gap_stats(_clean_columns(spark, folder, "review_date"))
 
 
 def gap_median(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.gap_median(_clean_table(spark, folder))
+    return temporal.gap_median(_clean_columns(spark, folder, "review_date"))
 
 
 def reviews_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts, ascending; stored once, then also written as CSV
     (reviews_by_time) from the stored copy."""
     run = new_run_dir(spark, "reviews_by_day")
-    by_day = tables.stage(temporal.reviews_by_day(_clean_table(spark, folder)), f"{run}/by_day").orderBy("date")
+    by_day = tables.stage(temporal.reviews_by_day(_clean_columns(spark, folder, "review_date")), f"{run}/by_day").orderBy("date")
     write_csv(by_day, f"{run}/reviews_by_time", mode="overwrite")
     return by_day
 
 
 def reviews_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.reviews_by_month(_clean_table(spark, folder))
+    return temporal.reviews_by_month(_clean_columns(spark, folder, "review_date"))
 
 
 def review_burst_days(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.review_burst_days(_clean_table(spark, folder))
+    return temporal.review_burst_days(_clean_columns(spark, folder, "review_date"))
 
 
 def velocity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return temporal.velocity_report(_clean_table(spark, folder))
+    return temporal.velocity_report(_clean_columns(spark, folder, "review_date"))
 
 
 def reviewer_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-reviewer gap figures; the cleaned table is stored once, since the
     per-reviewer lag reads it in two branches (rows and per-bucket carry)."""
-    return temporal.reviewer_gap_stats(_stored_clean(spark, folder, new_run_dir(spark, "reviewer_gap_stats")))
+    return temporal.reviewer_gap_stats(_stored_columns(spark, folder, new_run_dir(spark, "reviewer_gap_stats"), "profile_link", "review_date"))
 
 
 # ---- composite runs -------------------------------------------------------------
@@ -307,7 +339,7 @@ def summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_variety_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, variety and velocity figures over the cleaned table, stored once."""
-    return batch.volume_variety_velocity(_stored_clean(spark, folder, new_run_dir(spark, "volume_variety_velocity")))
+    return batch.volume_variety_velocity(_stored_columns(spark, folder, new_run_dir(spark, "volume_variety_velocity"), "country", "review_text_length", "review_date"))
 
 
 def scale_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,12 +42,6 @@ def register_reviews(clean: DataFrame, name: str = REVIEWS_VIEW) -> None:
     clean.createOrReplaceTempView(name)
 
 
-def sql_question(clean: DataFrame, question: str) -> DataFrame:
-    """Answer one of SQL_QUESTIONS over ``clean`` through spark.sql."""
-    register_reviews(clean)
-    return clean.sparkSession.sql(SQL_QUESTIONS[question])
-
-
 def sql_analytics(clean: DataFrame) -> dict[str, DataFrame]:
     """All six questions, as lazy DataFrames keyed by name."""
     register_reviews(clean)
@@ -273,3 +267,16 @@ def rating_drift_by_review_count(clean: DataFrame) -> DataFrame:
         F.count("rating").alias("rated_reviews"),
         F.avg("rating").alias("average_rating"),
     )
+
+
+def rating_by_word(clean: DataFrame) -> DataFrame:
+    """Rated reviews that hold each word in title or text, and their mean rating.
+
+    Words are runs of letters and digits of any script, in lower case.  A review counts
+    once for a word, however often it holds it.  Counts are combined before the shuffle,
+    so a word in every review costs one row a task.
+    """
+    found = F.regexp_extract_all(F.concat_ws(" ", "review_title", "review_text"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    words = F.array_distinct(F.transform(found, F.lower))
+    held = clean.where(F.col("rating").isNotNull()).select("rating", F.explode(words).alias("word"))
+    return held.groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("average_rating"))

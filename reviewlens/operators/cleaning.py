@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import parse_rating, parse_review_count, parse_review_date, text_length
+from reviewlens.functions import parse_rating, parse_review_count, parse_review_date, row_key, text_length
 from reviewlens.schema import CLEAN_COLUMNS, HEADER_TO_RAW, RAW_COLUMNS
 
 
@@ -72,11 +72,12 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return drop_duplicates(raw).select(*parsed_columns())
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is not NULL."""
-    return df.where(F.col(column).isNotNull())
+def clean_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """``clean_reviews`` with these columns only.
 
-
-def select_clean(df: DataFrame) -> DataFrame:
-    """Project any wider table to the twelve cleaned columns, in table order."""
-    return df.select(*CLEAN_COLUMNS)
+    Repeats are found by the 32-byte key of a record, so that the shuffle carries the
+    key and the columns asked for, but neither titles nor texts.
+    """
+    parsed = dict(zip(CLEAN_COLUMNS, parsed_columns(), strict=True))
+    keyed = raw_reviews(raw).select(row_key().alias("_record"), *[parsed[c] for c in columns])
+    return keyed.distinct().drop("_record")

@@ -20,7 +20,7 @@ def read_review_csv(
     spark: SparkSession,
     paths: str | list[str],
     multiline: bool = True,
-    schema: StructType = RAW_SCHEMA,
+    schema: StructType | None = RAW_SCHEMA,
 ) -> DataFrame:
     """Read review export files, one row per record (``multiline=True``) or one row
     per physical line (``multiline=False``).
@@ -28,10 +28,13 @@ def read_review_csv(
     A multi-line file cannot be split, so each file is one task; many files read
     in parallel.  Line mode splits large files.  The header of every file gives
     no row; blank lines give no row.
+
+    Without a schema Spark infers one type per column from all files, which reads them
+    twice; columns then keep the names of the header.
     """
+    reader = spark.read.schema(schema) if schema else spark.read.option("inferSchema", True)
     reader = (
-        spark.read.schema(schema)
-        .option("header", True)
+        reader.option("header", True)
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
@@ -40,7 +43,7 @@ def read_review_csv(
         .option("ignoreTrailingWhiteSpace", False)
     )
     df = reader.csv(paths)
-    return df.select(*[c.name for c in schema.fields])
+    return df.select(*[c.name for c in schema.fields]) if schema else df
 
 
 def read_review_csv_with_source(spark: SparkSession, paths: str | list[str], multiline: bool = True) -> DataFrame:
@@ -84,19 +87,3 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def text_line_count_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Physical lines per file (split on \\n only, so a \\r\\n line counts once)."""
-    lines = spark.read.option("lineSep", "\n").text(paths)
-    return lines.groupBy(F.col("_metadata.file_path").alias("source_file")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )

@@ -206,20 +206,3 @@ def export_audit(
         F.coalesce("long_records", F.lit(0)).cast("bigint").alias("long_records"),
         "crlf",
     )
-
-
-def file_lines(spark, paths: str | list[str]) -> DataFrame:
-    """Line table of text files: (source_file, line_no, line), split on \\n only.
-
-    Each file is read whole by one task (as a multi-line CSV reader would) and
-    exploded into numbered lines; the final \\n does not start a new line.
-    """
-    files = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
-    )
-    return files.select(
-        "source_file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

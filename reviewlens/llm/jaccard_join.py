@@ -6,8 +6,10 @@
    must agree.  An *exact* segment finds partners whose subset is the same; a *one-
    deletion* segment also finds those that differ in one token, and so stands for two.
    Each band takes the allocation that costs least by signatures and chance partners.
-3. Sets that share a signature are joined to the smallest of them, not to each other.
-   This gives families outside which no links are possible.
+3. Sets that share a signature are candidates.  Parity sketches, whose distance never
+   exceeds the number of tokens in which two sets differ, part those that merely have a
+   passage in common.  The others are joined to one of them, not to each other.  This
+   gives families outside which no links are possible.
 4. Families are verified exactly, in blocks of bounded size.  Only links that connect
    new parts leave a task, so that a family of n copies gives n rows, not n * n.
 """
@@ -36,10 +38,13 @@ SPARE = 2
 #: Sets of a family that are compared in one task: two blocks.
 BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
+#: Sets with the same signature that one task parts by sketches.  A larger group stays a
+#: family as a whole, and is verified in blocks like any other.
+GROUP = 16384
 
-FEATURES = "struct<n:bigint,key1:bigint,key2:bigint,signatures:array<bigint>>"
+FEATURES = "struct<n:bigint,key1:bigint,key2:bigint,sketch:binary,signatures:array<bigint>>"
 FEATURES_ARROW = pa.struct(
-    {"n": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "signatures": pa.list_(pa.int64())}
+    {"n": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "sketch": pa.binary(), "signatures": pa.list_(pa.int64())}
 )
 
 
@@ -148,6 +153,42 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int, sets: int)
     return np.concatenate(found), np.concatenate(owners)
 
 
+def sketches(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set a bit per slot that an odd number of its tokens is hashed to.
+
+    There are two to four times as many slots as tokens, a power of two, and 64 at least.
+    """
+    sizes = np.diff(bounds)
+    slots = 2 ** np.ceil(np.log2(np.maximum(64, 2 * sizes))).astype(np.int64)
+    starts = np.append(0, np.cumsum(slots))
+    slot = _mix(tokens, 7).view(np.int64) & np.repeat(slots - 1, sizes)
+    odd = np.bincount(np.repeat(starts[:-1], sizes) + slot, minlength=starts[-1]) & 1
+    bits = np.packbits(odd.astype(np.uint8), bitorder="little")
+    offsets = (starts // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(bits)])
+
+
+def canopies(sizes: np.ndarray, sketched: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Positions of sets that may be connected by links, each time with one they are joined to.
+
+    Sets differ in at least as many tokens as their sketches in bits.  If a set may link
+    with the first one, its own partners are within twice the distance of the first, so
+    these are joined to it too, and the set needs no further look.
+    """
+    most = (100 - percent) * 2 * int(sizes.max()) // (100 + percent)
+    width = min(map(len, sketched)) // 8
+    words = [np.frombuffer(x, np.uint64) for x in sketched]  # a longer sketch folds onto a shorter one
+    bits = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in words])
+    left = np.arange(len(sizes))
+    while len(left) > 1:
+        first, left, bits, own = left[0], left[1:], bits[1:], bits[0]
+        apart = np.bitwise_count(bits ^ own).sum(axis=1)
+        far = apart > most
+        if not far.all():
+            yield left[apart <= 2 * most], int(first)
+        left, bits = left[far], bits[far]
+
+
 def features(text: Column, words: int, percent: int, sets: int) -> Column:
     """Set size, two hashes of the whole set, and its signatures."""
 
@@ -159,8 +200,8 @@ def features(text: Column, words: int, percent: int, sets: int) -> Column:
         sums = [np.append(np.uint64(0), np.cumsum(_mix(tokens, s))) for s in (5, 6)]
         keys = [(x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums]
         lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found[order].view(np.int64)))
-        columns = [pa.array(np.diff(bounds)), *map(pa.array, keys), lists]
-        return pa.StructArray.from_arrays(columns, names=["n", "key1", "key2", "signatures"])
+        columns = [pa.array(np.diff(bounds)), *map(pa.array, keys), sketches(tokens, bounds), lists]
+        return pa.StructArray.from_arrays(columns, names=["n", "key1", "key2", "sketch", "signatures"])
 
     @F.arrow_udf(FEATURES)
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -200,13 +241,28 @@ def linked(texts: pa.Array, words: int, percent: int) -> np.ndarray:
     return first
 
 
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows with equal keys together; they come sorted by key, but may span batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = np.asarray(batch[key])
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if a == b:
+                continue
+            if held and last != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = keys[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _verify(words: int, percent: int):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by task; a task's rows may span batches."""
-        held: list[pa.RecordBatch] = []
-
-        def close() -> Iterator[pa.RecordBatch]:
-            group = pa.Table.from_batches(held)
+        for group in _groups(batches, "task"):
             nodes = np.asarray(group["node"])
             order = np.argsort(nodes, kind="stable")
             texts = group["text"].combine_chunks().take(pa.array(order))
@@ -214,22 +270,19 @@ def _verify(words: int, percent: int):
             new = first != nodes[order]
             yield pa.RecordBatch.from_pydict({"a": nodes[order][new], "b": first[new]})
 
-        for batch in batches:
-            task = np.asarray(batch["task"])
-            cuts = [0, *(np.flatnonzero(np.diff(task)) + 1).tolist(), len(task)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                if a == b:
-                    continue
-                if held and held[0]["task"][0].as_py() != int(task[a]):
-                    yield from close()
-                    held.clear()
-                held.append(batch.slice(a, b - a))
-        if held:
-            yield from close()
-
     return links
 
 
+def _part(percent: int):
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, "signature"):
+            nodes = np.asarray(group["node"])
+            for near, first in canopies(np.asarray(group["n"]), group["sketch"].to_pylist(), percent):
+                yield pa.RecordBatch.from_pydict({"a": nodes[near], "b": np.full(len(near), nodes[first])})
+
+    return candidates
+
+
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -245,11 +298,17 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     key = ["n", "key1", "key2"]
     equal = sets.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("node"))
     nodes = sets.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
-    pivots = signed.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    pivots = pivots.where("pivot < last").select("signature", "pivot")
-    shared = signed.join(pivots, "signature").where("node <> pivot")
-    families = components(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature")).repartition("signature")
+    members = [F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("all")]
+    groups = signed.groupBy("signature").agg(*members).where("pivot < last")
+    # Many signatures have the same sets, such as those of two near copies: one will do.
+    groups = groups.groupBy("pivot", "last", "sets", "all").agg(F.min("signature").alias("signature"))
+    shared = signed.join(groups.select("signature", "pivot", "sets"), "signature").checkpoint()
+    small = shared.where(F.col("sets") <= GROUP).select("signature", "node")
+    sketched = small.join(nodes.select(F.col("doc_id").alias("node"), "n", "sketch"), "node")
+    near = sketched.repartition("signature").sortWithinPartitions("signature").mapInArrow(_part(percent), "a bigint, b bigint")
+    large = shared.where(F.col("sets") > GROUP).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    families = components(near.unionByName(large))
     size = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.expr("filter(sequence(0L, blocks - 1), x -> blocks = 1 or x <> block)")).alias("other")
@@ -264,7 +323,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     links = dealt.mapInArrow(_verify(words, percent), "a bigint, b bigint")
     joined = components(links).withColumnRenamed("component", "component_id")
     of_set = equal.join(joined, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))
-    result = sets.drop("signatures").join(of_set, key, "left")
+    result = sets.drop("signatures", "sketch").join(of_set, key, "left")
     return result.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,7 +233,7 @@ def test_chats_read_back_as_they_were(session):
 # -- similarity join
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (2, 60)])
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 60)])
 def test_components_equal_brute_force(session, words, percent):
     pick = random.Random(10)
     texts = list(ODD_TEXTS)
@@ -257,6 +258,26 @@ def test_components_equal_brute_force(session, words, percent):
     assert jaccard_join.jaccard_components(table(session, texts).limit(0)).count() == 0
 
 
+def test_sketches_part_no_linked_sets():
+    pick = np.random.default_rng(11)
+    sets = []
+    for size in (3, 40, 60, 300):
+        for _ in range(12):  # a set, then sets ever further from it, and one that shares only a third
+            sets.append(pick.integers(0, 2**63, size, np.uint64))
+            for _ in range(4):
+                sets.append(np.append(sets[-1][size // 12 :], pick.integers(0, 2**63, size // 12 + 1, np.uint64)))
+            sets.append(np.append(sets[-1][: size // 3], pick.integers(0, 2**63, size, np.uint64)))
+    bounds = np.append(0, np.cumsum([len(x) for x in sets]))
+    sketched = jaccard_join.sketches(np.concatenate(sets), bounds).to_pylist()
+    joined = {i: i for i in range(len(sets))}
+    for near, first in jaccard_join.canopies(np.diff(bounds), sketched, 80):
+        old = {joined[int(i)] for i in near}
+        joined = {i: joined[first] if j in old else j for i, j in joined.items()}
+    found = [set(x.tolist()) for x in sets]
+    links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if 100 * len(found[a] & found[b]) >= 80 * len(found[a] | found[b])]
+    assert links and all(joined[a] == joined[b] for a, b in links)
+
+
 def test_components_of_a_long_chain_and_a_star(session):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = components.components(session.createDataFrame(links, "a bigint, b bigint")).collect()

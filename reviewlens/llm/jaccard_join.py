@@ -298,7 +298,9 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     key = ["n", "key1", "key2"]
     equal = sets.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("node"))
     nodes = sets.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature")).repartition("signature")
+    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
+    # Dealt once for both uses below; the filter, which each join implies, keeps them alike.
+    signed = signed.where("signature is not null").repartition("signature")
     members = [F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("all")]
     groups = signed.groupBy("signature").agg(*members).where("pivot < last")
     # Many signatures have the same sets, such as those of two near copies: one will do.
@@ -306,7 +308,9 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     shared = signed.join(groups.select("signature", "pivot", "sets"), "signature").checkpoint()
     small = shared.where(F.col("sets") <= GROUP).select("signature", "node")
     sketched = small.join(nodes.select(F.col("doc_id").alias("node"), "n", "sketch"), "node")
-    near = sketched.repartition("signature").sortWithinPartitions("signature").mapInArrow(_part(percent), "a bigint, b bigint")
+    # In order of nodes, so that groups with the same copies join them to the same ones.
+    dealt = sketched.repartition("signature").sortWithinPartitions("signature", "node")
+    near = dealt.mapInArrow(_part(percent), "a bigint, b bigint")
     large = shared.where(F.col("sets") > GROUP).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     families = components(near.unionByName(large))
     size = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))

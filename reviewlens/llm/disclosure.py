@@ -4,15 +4,17 @@ Base rules find e-mail addresses, IP addresses, card and phone numbers.  Around
 them the corpus is searched for terms that disclose it: a term's point-wise mutual
 information with the entity, over distinct passages of the whole corpus, is compared with
 all the information that the entity itself carries.  Terms above the threshold are
-masked wherever they stand next to that entity.
+masked wherever they stand, in whole texts and also where the entity is not named.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -33,12 +35,14 @@ ALL_WORDS = "*"
 #: Words on either side of an entity that may give it away, and how far they are looked for.
 NEAR_WORDS, NEAR_CHARACTERS = 5, 120
 
-SPANS = "array<struct<kind:string,start:int,end:int,entity:string,terms:array<struct<term:string,start:int,end:int>>,passage:string>>"
-TERM_ARROW = pa.struct({"term": pa.string(), "start": pa.int32(), "end": pa.int32()})
+#: Bits of the filter that picks words to look up among the disclosing terms.
+FILTER_BITS = 1 << 24
+
+SPANS = "array<struct<kind:string,start:int,end:int,entity:string,terms:array<string>,passage:string>>"
 SPANS_ARROW = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.string(),
-         "terms": pa.list_(TERM_ARROW), "passage": pa.string()}
+         "terms": pa.list_(pa.string()), "passage": pa.string()}
     )
 )
 
@@ -92,8 +96,7 @@ def entities(text: Column) -> Column:
             near = [t for t in _around(text, start, end) if not any(t[1] < b and a < t[2] for a, b in taken)]
             rows.append(
                 {"kind": kind, "start": start, "end": end, "entity": text[start:end],
-                 "terms": [dict(zip(("term", "start", "end"), t, strict=True)) for t in near],
-                 "passage": " ".join(t[0] for t in near)}
+                 "terms": [t[0] for t in near], "passage": " ".join(t[0] for t in near)}
             )
         return rows
 
@@ -127,7 +130,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFrame:
-    """(kind, entity, term) of terms that disclose an entity.
+    """(term) of all terms that disclose an entity.
 
     found: doc_id and ``entities``.  A term discloses an entity if it stands next to it in
     at least ``passages`` distinct passages, and if their mutual information, from its
@@ -136,7 +139,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8,
     """
     pair = ["kind", "entity", "term"]
     near = found.select(F.explode("entities").alias("e")).select("e.kind", "e.entity", "e.passage", "e.terms")
-    rows = near.select("kind", "entity", "passage", F.explode("terms.term").alias("term"))
+    rows = near.select("kind", "entity", "passage", F.explode("terms").alias("term"))
     together = (
         rows.groupBy(*pair, "passage").count().groupBy(*pair)
         .agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
@@ -150,7 +153,68 @@ def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8,
     of_entity = -F.log2(F.least(F.lit(0.5), F.col("places") / F.col("total")))
     left_open = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("occurrences")))
     known = together.join(counts, "term").join(seen, ["kind", "entity"]).crossJoin(F.broadcast(total))
-    return known.where((of_entity - left_open) / of_entity >= threshold).select(*pair)
+    return known.where((of_entity - left_open) / of_entity >= threshold).select("term").distinct()
+
+
+def _term_filter(terms: DataFrame) -> bytes:
+    """A bit for each hash of a term; its size doesn't depend on how many there are."""
+    slot = terms.select((F.crc32("term") % FILTER_BITS).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    found = slot.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, "<i8")
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.tobytes()
+
+
+def places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of every occurrence of the terms in whole texts, in any case.
+
+    Tasks pass on only words whose hash is that of a term; a join then tells which are one.
+    """
+    bits = _term_filter(terms)
+
+    def listed(word: str) -> bool:
+        slot = zlib.crc32(word.encode("utf-8", "replace")) % FILTER_BITS
+        return bool(bits[slot >> 3] >> (slot & 7) & 1)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for texts in slices(batch["text"]):
+                ids = batch["doc_id"].slice(row, len(texts))
+                row += len(texts)
+                tokens = pc.split_pattern(texts, " ")
+                coded = tokens.flatten().dictionary_encode()
+                words = {}
+                for code, token in enumerate(coded.dictionary.to_pylist()):
+                    found = [(w, *m.span()) for m in WORD.finditer(token) if listed(w := m[0].lower())]
+                    if found:
+                        words[code] = found
+                codes = coded.indices.to_numpy()
+                chosen = np.zeros(len(coded.dictionary), bool)
+                chosen[list(words)] = True
+                # A text begins anew where its first token does; each token is followed by a space.
+                sizes = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False)[codes] + 1
+                begins = np.append(0, np.cumsum(sizes, dtype=np.int64))
+                firsts = np.append(0, np.cumsum(pc.list_value_length(tokens).to_numpy(zero_copy_only=False)))
+                at = np.flatnonzero(chosen[codes])
+                owners = np.searchsorted(firsts, at, "right") - 1
+                starts = begins[at] - begins[firsts[owners]]
+                rows = [
+                    (owner, word, start + a, start + b)
+                    for owner, start, code in zip(owners.tolist(), starts.tolist(), codes[at].tolist(), strict=True)
+                    for word, a, b in words[code]
+                ]
+                if rows:
+                    owner, term, start, end = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.take(pa.array(owner)), pa.array(term), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                        ["doc_id", "term", "start", "end"],
+                    )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    seen = docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, term string, start int, end int")
+    return seen.join(terms, "term").select("doc_id", "start", "end")
 
 
 def find(docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFrame:
@@ -158,16 +222,14 @@ def find(docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFram
 
     docs: doc_id and text; others are not read.  Offsets count code points, ends are
     exclusive.  Kinds are email, ip, card and phone, then term for what discloses one of
-    them.  A null or empty text has no spans.
+    them anywhere in ``docs``; a term can lie within a span of another kind.  A null or
+    empty text has no spans.
     """
     docs = docs.select("doc_id", "text")
     found = docs.select("doc_id", entities(F.col("text")).alias("entities")).checkpoint()
-    telling = disclosing_terms(found, docs, threshold, passages)
-    near = found.select("doc_id", F.explode("entities").alias("e"))
-    near = near.select("doc_id", "e.kind", "e.entity", F.explode("e.terms").alias("t"))
-    placed = near.select("doc_id", "kind", "entity", "t.term", "t.start", "t.end").join(telling, ["kind", "entity", "term"])
+    telling = disclosing_terms(found, docs, threshold, passages).checkpoint()
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end")
-    terms = placed.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("telling"))
+    terms = places(docs, telling).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("telling"))
     base = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return found.join(terms, "doc_id", "left").select(

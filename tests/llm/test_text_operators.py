@@ -113,6 +113,17 @@ def test_terms_that_disclose_an_entity_are_masked_next_to_it(session):
     assert "[TERM]" in masked and "[EMAIL]" in masked and "Zorblatt" not in masked and "z@post" not in masked
 
 
+def test_disclosing_terms_are_masked_in_whole_texts(session):
+    fill = made_up_texts(300, 12, 60)
+    # Quendrix is made up, and so is the address.
+    near = [f"{f} Quendrix q@post.example.com {f}" for f in fill[:4]]
+    texts = [f"{near[0]} é\n(quendrix) {fill[5]}", *near[1:], f"{fill[6]} Quendrix", *fill]
+    spans = {r.doc_id: r.spans for r in disclosure.find(table(session, texts)).collect()}
+    for i, text in enumerate(texts):
+        named = [m.span() for m in re.finditer("quendrix", text, re.IGNORECASE)]
+        assert {(s.start, s.end) for s in spans[i] if s.kind == "term"} >= set(named)
+
+
 # -- quality
 
 

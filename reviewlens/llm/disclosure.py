@@ -2,7 +2,7 @@
 
 Base rules find e-mail addresses, IP addresses, card and phone numbers.  Around each of
 them the corpus is searched for terms that disclose it: a term's point-wise mutual
-information with the entity, over distinct passages of the whole corpus, is compared with
+information with the entity, from its occurrences in the whole corpus, is compared with
 all the information that the entity itself carries.  Terms above the threshold are
 masked wherever they stand, in whole texts and also where the entity is not named.
 """
@@ -38,11 +38,10 @@ NEAR_WORDS, NEAR_CHARACTERS = 5, 120
 #: Bits of the filter that picks words to look up among the disclosing terms.
 FILTER_BITS = 1 << 24
 
-SPANS = "array<struct<kind:string,start:int,end:int,entity:string,terms:array<string>,passage:string>>"
+SPANS = "array<struct<kind:string,start:int,end:int,entity:string,terms:array<string>>>"
 SPANS_ARROW = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.string(),
-         "terms": pa.list_(pa.string()), "passage": pa.string()}
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.string(), "terms": pa.list_(pa.string())}
     )
 )
 
@@ -96,7 +95,7 @@ def entities(text: Column) -> Column:
             near = [t for t in _around(text, start, end) if not any(t[1] < b and a < t[2] for a, b in taken)]
             rows.append(
                 {"kind": kind, "start": start, "end": end, "entity": text[start:end],
-                 "terms": [t[0] for t in near], "passage": " ".join(t[0] for t in near)}
+                 "terms": [t[0] for t in near]}
             )
         return rows
 
@@ -129,29 +128,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(term) of all terms that disclose an entity.
 
-    found: doc_id and ``entities``.  A term discloses an entity if it stands next to it in
-    at least ``passages`` distinct passages, and if their mutual information, from its
-    occurrences in all of ``docs``, is at least ``threshold`` of the information that the
-    entity itself has.
+    found: doc_id and ``entities``.  A term discloses an entity if their mutual information,
+    from the term's occurrences next to it and in all of ``docs``, is at least ``threshold``
+    of the information that the entity itself has.  One more occurrence away from the entity
+    is assumed than was seen, so that a term seen once is no certain sign.
     """
-    pair = ["kind", "entity", "term"]
-    near = found.select(F.explode("entities").alias("e")).select("e.kind", "e.entity", "e.passage", "e.terms")
-    rows = near.select("kind", "entity", "passage", F.explode("terms").alias("term"))
-    together = (
-        rows.groupBy(*pair, "passage").count().groupBy(*pair)
-        .agg(F.sum("count").alias("together"), F.count("*").alias("passages"))
-        .where(F.col("passages") >= passages)
-    )
+    near = found.select(F.explode("entities").alias("e")).select("e.kind", "e.entity", "e.terms")
+    pairs = near.select("kind", "entity", F.explode("terms").alias("term"))
+    together = pairs.groupBy("kind", "entity", "term").agg(F.count("*").alias("together"))
     all_words = docs.sparkSession.range(1).select(F.lit(ALL_WORDS).alias("term"))
-    wanted = together.select("term").distinct().unionByName(all_words)
+    wanted = pairs.select("term").distinct().unionByName(all_words)
     counts = word_counts(docs).join(wanted, "term").checkpoint()
     seen = near.groupBy("kind", "entity").agg((F.count("*") * 2 * NEAR_WORDS).alias("places"))
     total = counts.where(F.col("term") == ALL_WORDS).agg(F.sum("occurrences").alias("total"))
     of_entity = -F.log2(F.least(F.lit(0.5), F.col("places") / F.col("total")))
-    left_open = -F.log2(F.least(F.lit(1.0), F.col("together") / F.col("occurrences")))
+    left_open = -F.log2(F.least(F.lit(1.0), F.col("together") / (F.col("occurrences") + 1)))
     known = together.join(counts, "term").join(seen, ["kind", "entity"]).crossJoin(F.broadcast(total))
     return known.where((of_entity - left_open) / of_entity >= threshold).select("term").distinct()
 
@@ -217,7 +211,7 @@ def places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return seen.join(terms, "term").select("doc_id", "start", "end")
 
 
-def find(docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFrame:
+def find(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and ``spans`` of every row: array of kind, start and end, by kind and start.
 
     docs: doc_id and text; others are not read.  Offsets count code points, ends are
@@ -227,7 +221,7 @@ def find(docs: DataFrame, threshold: float = 0.8, passages: int = 3) -> DataFram
     """
     docs = docs.select("doc_id", "text")
     found = docs.select("doc_id", entities(F.col("text")).alias("entities")).checkpoint()
-    telling = disclosing_terms(found, docs, threshold, passages).checkpoint()
+    telling = disclosing_terms(found, docs, threshold).checkpoint()
     span = F.struct(F.lit(TERM).alias("kind"), "start", "end")
     terms = places(docs, telling).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("telling"))
     base = F.transform("entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))

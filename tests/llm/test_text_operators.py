@@ -124,6 +124,17 @@ def test_disclosing_terms_are_masked_in_whole_texts(session):
         assert {(s.start, s.end) for s in spans[i] if s.kind == "term"} >= set(named)
 
 
+def test_a_name_next_to_an_address_used_once_is_masked(session):
+    fill = made_up_texts(300, 12, 60)
+    # Quendrix and Vombatz are made up; the address of one is used once, the other has none.
+    texts = [f"{fill[0]} Quendrix q@post.example.com {fill[1]} é\n(quendrix) {fill[2]}", f"{fill[3]} Quendrix", *fill, "Vombatz"]
+    spans = {r.doc_id: r.spans for r in disclosure.find(table(session, texts)).collect()}
+    for i, text in enumerate(texts):
+        named = [m.span() for m in re.finditer("quendrix", text, re.IGNORECASE)]
+        assert {(s.start, s.end) for s in spans[i] if s.kind == "term"} >= set(named)
+    assert not spans[len(texts) - 1]
+
+
 # -- quality
 
 

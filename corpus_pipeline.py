@@ -16,8 +16,6 @@ from reviewlens.session import new_run_dir, prepare
 
 #: From this probability on a document is toxic.
 TOXIC = 0.3
-#: Phrases a letter above which a text is in none of the learned languages.
-FOREIGN = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those in no language that the others are in."""
     prepare(spark)
-    model = language.fit_labelled(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
-    found = model.predict(F.col("text"))
-    return docs.where((found["lang"] != language.UNKNOWN) & (found["phrase_rate"] <= FOREIGN))
+    labelled = docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang")
+    model = language.calibrate(language.fit_labelled(labelled), labelled)
+    return docs.where(model.predict(F.col("text"))["known"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

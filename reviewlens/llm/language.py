@@ -3,13 +3,14 @@
 For each language a suffix automaton of labelled text finds, from any point of another
 text, the longest match with the labelled text.  Parsing a text into such matches takes
 few phrases in its own language and many in others.  Phrases are normalised by what it
-costs to point into the labelled text; the language with the lowest cost wins.
+costs to point into the labelled text; the language with the lowest cost wins.  A text in
+none of the languages takes more phrases; ``calibrate`` finds from how many on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -22,9 +23,11 @@ from reviewlens.llm.batches import by_slices
 UNKNOWN = "und"
 #: Characters parsed in a row; a longer text takes one more phrase for each such stretch.
 STRETCH = 256
-RESULT = "struct<lang:string,score:double,phrase_rate:double>"
-RESULT_ARROW = pa.struct({"lang": pa.string(), "score": pa.float64(), "phrase_rate": pa.float64()})
+RESULT = "struct<lang:string,score:double,phrase_rate:double,known:boolean>"
+RESULT_ARROW = pa.struct({"lang": pa.string(), "score": pa.float64(), "phrase_rate": pa.float64(), "known": pa.bool_()})
 ROOT = 1
+#: Characters of a short text, by which the noise of the phrase rate is measured.
+SHORT = 60
 
 
 @lru_cache(maxsize=1)
@@ -130,9 +133,15 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Labelled text of each language; its size is bounded when it is fitted."""
+    """Labelled text of each language; its size is bounded when it is fitted.
+
+    A text is in one of the languages if it takes at most ``limit`` phrases a letter, and
+    ``noise`` more for the root of its letters.
+    """
 
     samples: tuple[tuple[str, str], ...]
+    limit: float = np.inf
+    noise: float = 0.0
 
     @cached_property
     def languages(self) -> list[str]:
@@ -140,7 +149,7 @@ class LanguageModel:
 
     def identify(self, texts: list[str]) -> pa.Array:
         if not self.samples:
-            return pa.array([(UNKNOWN, 0.0, 0.0)] * len(texts), RESULT_ARROW)
+            return pa.array([(UNKNOWN, 0.0, 0.0, False)] * len(texts), RESULT_ARROW)
         parser = _parser(self.samples)
         phrases, letters = parser.phrases(texts)
         cost = phrases * parser.bits
@@ -150,12 +159,15 @@ class LanguageModel:
         fewest = phrases[np.arange(len(texts)), best]
         rate = np.where(letters > 0, (fewest - 1) / np.maximum(letters, 1), 0.0)
         names = np.where(letters > 0, np.array(self.languages, object)[best], UNKNOWN)
-        columns = [pa.array(names, pa.string()), pa.array(score), pa.array(rate)]
-        return pa.StructArray.from_arrays(columns, names=["lang", "score", "phrase_rate"])
+        known = (letters > 0) & (rate <= self.limit + self.noise / np.sqrt(np.maximum(letters, 1)))
+        columns = [pa.array(names, pa.string()), pa.array(score), pa.array(rate), pa.array(known)]
+        return pa.StructArray.from_arrays(columns, names=["lang", "score", "phrase_rate", "known"])
 
     def predict(self, text: Column) -> Column:
-        """lang, score (0 to 1) and phrase_rate (phrases a letter) of a text.
+        """lang, score (0 to 1), phrase_rate (phrases a letter) and known of a text.
 
+        known tells whether the text is in one of the languages at all; before
+        ``calibrate`` it holds for every text with letters.
         A null text or one without letters is ``und`` with score 0.  Languages that tie
         share the score; the first in alphabetical order is named.
         """
@@ -187,3 +199,42 @@ def fit_labelled(labelled: DataFrame, documents: int = 200, chars: int = 150) ->
         .collect()
     )
     return LanguageModel(tuple(sorted((r.lang, "\n".join(r.parts)) for r in rows)))
+
+
+def calibrate(model: LanguageModel, labelled: DataFrame, documents: int = 200, chars: int = 1000, learned: int = 150) -> LanguageModel:
+    """The model with the limit above which a text is in none of its languages.
+
+    labelled: as for ``fit_labelled``, whose ``chars`` is ``learned`` here: only what stands
+    before the stretch that may have been learned is parsed.  Each text is parsed once in
+    its own language and once as if that one were unknown; the limit lies midway between
+    all but the highest hundredth of the first rates and all but the lowest of the second.
+    Beginnings of the same texts show how much more short texts vary.  With one language
+    there is no foreign text, and one that shares nothing stands for it.
+    """
+    before = F.least(F.lit(chars), ((F.length("text") - learned) / 2).cast("int"))
+    part = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", F.substring("text", F.lit(1), before).alias("text"))
+    spread = F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(documents))
+    rows = (
+        labelled.where(F.col("lang").isin(model.languages) & (before >= SHORT))
+        .groupBy("lang", spread.alias("bucket"))
+        .agg(F.min(part)["text"].alias("text"))
+        .collect()
+    )
+    if not rows:
+        return model
+    parser = _parser(model.samples)
+    own = np.arange(len(rows)), np.array([model.languages.index(r.lang) for r in rows])
+
+    def rates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        phrases, letters = parser.phrases(texts)
+        rate = (phrases - 1) / np.maximum(letters, 1)[:, None]
+        cost = phrases * parser.bits
+        cost[own] = np.inf
+        foreign = rate[own[0], cost.argmin(axis=1)] if len(model.languages) > 1 else np.ones(len(texts))
+        return rate[own], foreign, letters
+
+    at_home, foreign, _ = rates([r.text for r in rows])
+    short, _, letters = rates([r.text[:SHORT] for r in rows])
+    highest = np.quantile(at_home, 0.99)
+    noise = max(0.0, np.quantile(short, 0.99) - highest) * np.sqrt(np.median(letters))
+    return replace(model, limit=float(highest + np.quantile(foreign, 0.01)) / 2, noise=float(noise))

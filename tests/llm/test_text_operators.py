@@ -173,6 +173,19 @@ def test_language_of_held_out_texts(session):
     assert {r[0] for r in docs.select(empty.predict(F.col("text"))["lang"]).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_are_not_known(session):
+    # Languages made up for the test; the third one shares their letters but is never learned.
+    pick = random.Random(13)
+    words = [["".join(pick.choices("abcdefghijklm", k=pick.randint(2, 7))) for _ in range(60)] for _ in range(3)]
+    write = lambda lang, k: " ".join(pick.choices(words[lang], k=k))
+    rows = [(i, write(i % 2, 120), "ab"[i % 2]) for i in range(120)]
+    labelled = session.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.calibrate(language.fit_labelled(labelled), labelled)
+    known = lambda texts: [x["known"] for x in model.identify(texts).to_pylist()]
+    assert not any(known([write(2, k) for k in (30, 100, 1000)] + ["", "123"]))
+    assert all(known([write(lang, k) for lang in (0, 1) for k in (3, 10, 100, 1000)]))
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [random.Random(7).randint(1, 3) for _ in range(40)]
     table_ = language.suffix_automaton(text, 4)

@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree of its block elements.  Parts that name themselves as menus,
-adverts, comments and the like are left out.  For the rest, characters per tag are
+adverts, comments and the like are left out, unless they wrap the article, as a form or a
+layout block around the whole page does.  For the rest, characters per tag are
 weighed by how much of them is links; a block's sum is that of its children's densities.
 The block with the largest sum is the article; the lowest density on its way up to the
 body is the threshold from which further blocks belong to it.
@@ -49,8 +50,10 @@ BOILERPLATE = re.compile(
     r"|contentinfo|header|masthead|share|sharing|social|related|newsletter|subscribe|popup|modal|widget)(?![a-z])",
     re.IGNORECASE,
 )
+#: Headings of an article, which are no page header.
+OWN_HEADER = re.compile(r"(?<![a-z])(?:article|post|entry|story|news)[-_]?header(?![a-z])", re.IGNORECASE)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
-CONTENT = {"html", "body", "article", "main"}
+CONTENT = {"html", "body", "main"}
 
 
 @dataclass(slots=True)
@@ -60,6 +63,7 @@ class Block:
     tag: str
     parent: Block | None
     dropped: bool = False
+    doubtful: bool = False
     parts: list[Block | str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -69,18 +73,20 @@ class Block:
     density_sum: float = 0.0
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Block) -> bool:
+def _is_doubtful(tag: str, attributes: str, parent: Block) -> bool:
+    """Whether tag or name speak for boilerplate, though the block may also wrap the article."""
     if tag in CONTENT:
         return False
-    if tag in UNWANTED:
+    if tag == "header":
         inside = parent
-        while tag == "header" and inside is not None:  # an article's own heading stays
+        while inside is not None:  # an article's own heading stays
             if inside.tag in ("article", "main"):
                 return False
             inside = inside.parent
         return True
     named = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))) if attributes else ""
-    return bool(named) and bool(BOILERPLATE.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named)))
+    named = OWN_HEADER.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", named))
+    return tag == "form" or bool(BOILERPLATE.search(named))
 
 
 def parse(page: str) -> Block:
@@ -122,7 +128,8 @@ def parse(page: str) -> Block:
         elif tag not in ("html", "body") or here is root:
             while here.parent is not None and tag in CLOSED_BY.get(here.tag, ()):
                 here = here.parent
-            block = Block(tag, here, here.dropped or _is_boilerplate(tag, attributes, here))
+            unwanted = tag in UNWANTED and tag not in ("form", "header")
+            block = Block(tag, here, here.dropped or unwanted, _is_doubtful(tag, attributes, here))
             here.parts.append(block)
             if tag != "hr":
                 here = block
@@ -138,7 +145,24 @@ def _blocks(root: Block) -> list[Block]:
     return found
 
 
+def _drop_doubtful(root: Block) -> None:
+    """Drops doubtful blocks that don't wrap the article.
+
+    Those that do hold an article element or, on pages without one, most of the unlinked text.
+    """
+    blocks = _blocks(root)
+    plain = {id(b): b.chars - b.link_chars for b in blocks}
+    holds = {id(b): b.tag in ("article", "main") and not b.doubtful for b in blocks}
+    for block in reversed(blocks[1:]):
+        plain[id(block.parent)] += plain[id(block)]
+        holds[id(block.parent)] |= holds[id(block)]
+    for block in blocks:
+        small = holds[id(root)] or 2 * plain[id(block)] <= plain[id(root)]
+        block.dropped = block.doubtful and not holds[id(block)] and small
+
+
 def _weigh(root: Block) -> list[Block]:
+    _drop_doubtful(root)
     blocks = _blocks(root)
     for block in reversed(blocks):
         if block.parent is not None:

@@ -71,6 +71,8 @@ def test_block_tables_find_all_fingerprints_within_the_radius(session):
         ("<body><nav>menu</nav><article><h1>T</h1><p><b>One\n two.<br><p>Three &lt;4&gt;</article><footer>f</footer>", "T\nOne two.\nThree <4>"),
         ("<div id=main><h1>T</h1><p>Some long enough text.</div><div class='reader-comments'><p>No!</p></div>", "T\nSome long enough text."),
         ("<article><p>a</p><script>x('</p>')</script><section><p>b</p></section><!-- c --></article>", "a\nb"),
+        ("<form id=f><div class='has-sidebar'><div><h1>T</h1><p>Some long enough text.</div><div class=sidebar>No!</div></div></form>", "T\nSome long enough text."),
+        ("<div class='article-header'><h1>T</h1></div><div><p>Some long enough text.</div>", "T\nSome long enough text."),
     ],
 )
 def test_main_text(session, page, text):

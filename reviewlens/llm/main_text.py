@@ -205,15 +205,18 @@ def main_text(page: str) -> str:
     while block is not None:
         path.append(block)
         block = block.parent
-    article = next((b for b in path if b.tag in ("article", "main")), None)
-    if article is not None:
-        return _text(article)
-    # Go up as long as all other parts of the next block are as dense as the way to the body.
     threshold = min(b.density for b in path if b.density)
-    for up in path[1:]:
-        parts = [p for p in up.parts if isinstance(p, Block) and not p.dropped and p.chars]
-        if any(p.density < threshold and p.tag not in HEADINGS for p in parts):
+    # An article is returned whole at least, and so are all articles of one main part.
+    first = next((i for i, b in enumerate(path) if b.tag in ("article", "main")), 0)
+    best = path[first]
+    # Go up as long as all other parts of the next block are as dense as the way to the body.
+    for i, up in enumerate(path[first + 1 :], first + 1):
+        parts = [p for p in up.parts if isinstance(p, Block) and not p.dropped and p.chars and p is not path[i - 1]]
+        sparse = [p for p in parts if p.density < threshold and p.tag not in HEADINGS and p.tag != "article"]
+        if sparse and not any(b.tag == "main" for b in path[i:]):
             break
+        for part in sparse:
+            part.dropped = True
         best = up
     return _text(best)
 

@@ -73,6 +73,7 @@ def test_block_tables_find_all_fingerprints_within_the_radius(session):
         ("<article><p>a</p><script>x('</p>')</script><section><p>b</p></section><!-- c --></article>", "a\nb"),
         ("<form id=f><div class='has-sidebar'><div><h1>T</h1><p>Some long enough text.</div><div class=sidebar>No!</div></div></form>", "T\nSome long enough text."),
         ("<div class='article-header'><h1>T</h1></div><div><p>Some long enough text.</div>", "T\nSome long enough text."),
+        ("<main><article><p>Part one is long.<p>It goes on.<p>And then on.<p>Here it ends.</article><article><p>Part two.</article></main>", "Part one is long.\nIt goes on.\nAnd then on.\nHere it ends.\nPart two."),
     ],
 )
 def test_main_text(session, page, text):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = "[ \\t-\\r]+"
+#: Arguments of ``translate`` that lower-case ASCII letters only.
+TO_LOWER = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

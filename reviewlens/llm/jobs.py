@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import bpe, chat, disclosure, language, main_text, packing, quality, toxicity
 from reviewlens.llm.jaccard_join import jaccard_components
+from reviewlens.llm.line_dedup import kept_text, repeated_lines
+from reviewlens.llm.source_divergence import source_divergence
 from reviewlens.session import prepare
 
 #: Documents of one in four ids are held out from learning.
@@ -108,3 +110,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their word triples."""
     return jaccard_components(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without long lines that others repeat, as counts and a digest."""
+    found = repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.sha2(kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256")
+    return found.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that each overuses."""
+    return source_divergence(_table(spark, folder, "documents"))

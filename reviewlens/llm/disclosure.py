@@ -65,7 +65,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             last = match.end()
             found.append(("email", start, last))
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

@@ -32,7 +32,7 @@ from reviewlens.llm.components import components
 #: Each size band ends at this many times its beginning.
 BAND_GROWTH = 1.25
 #: How likely two unrelated sets are taken to agree about a token, in the cost of an allocation.
-CHANCE = 0.1
+CHANCE = 0.03
 #: Segments that may be empty in a set without a signature of their own.
 SPARE = 2
 #: Sets of a family that are compared in one task: two blocks.

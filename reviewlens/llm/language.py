@@ -215,7 +215,7 @@ def calibrate(model: LanguageModel, labelled: DataFrame, documents: int = 200, c
     part = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id", F.substring("text", F.lit(1), before).alias("text"))
     spread = F.pmod(F.xxhash64("doc_id", F.lit("limit")), F.lit(documents))
     rows = (
-        labelled.where(F.col("lang").isin(model.languages) & (before >= SHORT))
+        labelled.where(F.col("text").isNotNull() & F.col("lang").isin(model.languages) & (before >= SHORT))
         .groupBy("lang", spread.alias("bucket"))
         .agg(F.min(part)["text"].alias("text"))
         .collect()

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import by_slices
 
-#: A comment, a tag with quoted attributes, a tag with a quote left open, or a declaration.
+#: A comment, a tag whose values may be quoted, or a declaration.  A quote opens only after ``=``.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>"
     r"|<[!?][^>]*>",
     re.DOTALL,
 )
@@ -105,7 +104,7 @@ def parse(page: str) -> Block:
         if not found:
             return root
         at = found.end()
-        close, tag, attributes = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+        close, tag, attributes = found.groups()
         if not tag:
             continue
         tag = tag.lower()

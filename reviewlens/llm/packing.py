@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ PIECES_ARROW = pa.list_(
 )
 
 
+#: White space beyond what the tokenizer's pattern can look back over; it is one word.
+LONG_SPACE = regex.compile(r"\s{65536,}")
+
+
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer file's text as an encoder; its ids follow the merge order."""
@@ -38,6 +43,17 @@ def tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text; special tokens in it are read as such."""
+    encoder, parts, at = tokenizer(vocabulary), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last one goes with the next word
+        parts += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all")]
+        parts += [np.array(encoder._encode_single_piece(text[run.start() : end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoder.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def binary_lengths(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Piece lengths of documents with these token counts, and how many pieces each has."""
     powers = longest >> np.arange(longest.bit_length())
@@ -56,9 +72,8 @@ def pieces(text: Column, vocabulary: str, longest: int = 1024, end_id: int = 0)
         raise ValueError("the longest piece must be a power of two")
 
     def cut(texts: pa.Array) -> pa.Array:
-        encode = tokenizer(vocabulary).encode_to_numpy
         close = np.array([end_id], np.uint32)
-        parts = [x for t in texts.to_pylist() for x in (encode(t, allowed_special="all"), close)]
+        parts = [x for t in texts.to_pylist() for x in (encode(t, vocabulary), close)]
         counts = np.array([len(x) for x in parts[::2]], np.int64) + 1
         ids = np.concatenate(parts).astype("<u4")
         lengths, per_text = binary_lengths(counts, longest)

@@ -46,10 +46,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data, and terms that give it away, by their kind."""
+    """Replaces personal data, and terms that give it away, by their kind.
+
+    Rows that repeat, or share an id, stay as many as they are.
+    """
     prepare(spark)
-    spans = disclosure.find(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_personal_data"))
-    joined = docs.join(spans, "doc_id", "left")
+    # An id with a hash of its text, so that the spans of each text find it again.
+    version = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = disclosure.find(docs.select(version.alias("doc_id"), "text")).where(F.size("spans") > 0)
+    spans = found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_version"), F.col("spans").alias("_personal_data"))
+    joined = docs.withColumn("_version", version).join(spans, "_version", "left")
     found = F.col("_personal_data").isNotNull()
     text = F.when(found, disclosure.mask(F.col("text"), F.col("_personal_data"))).otherwise(F.col("text"))
     masked = joined.withColumn("text", text)

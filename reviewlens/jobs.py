@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import analytics, profiling, quality, temporal
+from reviewlens.operators import analytics, copies, distinct_reviewers, profiling, quality, rating_shifts, temporal
+from reviewlens.operators import rising_words as _rising
+from reviewlens.operators import sessions, versions
 from reviewlens.operators.cleaning import clean_columns
 from reviewlens.operators.cleaning import clean_reviews as _clean
 from reviewlens.operators.changes import apply_changes, changes_without_review
 from reviewlens.operators.cleaning import drop_duplicates as _drop_duplicates
 from reviewlens.operators.scaling import replicate_union as _replicate
 from reviewlens.plans import batch
-from reviewlens.schema import RAW_COLUMNS
-from reviewlens.session import ensure_utc, new_run_dir
+from reviewlens.schema import PLACEHOLDER_PROFILE, RAW_COLUMNS
+from reviewlens.session import ensure_utc, new_run_dir, prepare
 from reviewlens.sources import lines as line_ops
 from reviewlens.sources import tables
 from reviewlens.sources.csv_exports import read_clean_csv, write_csv
@@ -273,6 +275,58 @@ def sql_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return batch.sql_analytics_report(_stored_columns(spark, folder, new_run_dir(spark, "sql_analytics"), "rating", "country", "review_year", "review_month", "reviewer_name", "review_count"))
 
 
+def reviews_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each review with the time it was shown, and in a quarantine
+    table the changes that name no review; return the stored versions.
+
+    ``operators.versions.reviews_as_of`` reads the review table at an instant from them.
+    """
+    changes = tables.read_table(spark, folder, "review_changes")
+    run = new_run_dir(spark, "reviews_as_of")
+    shown = versions.review_versions(_clean_table(spark, folder), changes)
+    changes_without_review(changes).write.parquet(f"{run}/quarantine")
+    return tables.stage(shown, f"{run}/versions")
+
+
+def distinct_reviewers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch of each day's reviewers, and count those of days, months and years."""
+    ensure_utc(spark)
+    store = f"{new_run_dir(spark, 'distinct_reviewers')}/days"
+    distinct_reviewers.add_reviewers(tables.raw_review_rows(spark, folder), store)
+    return distinct_reviewers.reviewers_by_period(spark, store)
+
+
+def reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return sessions.reviewer_sessions(_clean_columns(spark, folder, "profile_link", "review_date"))
+
+
+def rating_shift_months(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return rating_shifts.rating_shift_months(_clean_columns(spark, folder, "country", "review_date", "rating"))
+
+
+def rising_words(spark: SparkSession, folder: str) -> DataFrame:
+    return _rising.rising_words(_clean_columns(spark, folder, "review_date", "review_title", "review_text"))
+
+
+# ---- copied texts ---------------------------------------------------------------
+
+
+def _posted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All exported reviews, and their later versions."""
+    prepare(spark)
+    return tables.read_table(spark, folder, "review_rows"), tables.read_table(spark, folder, "review_changes").where("not removed")
+
+
+def copied_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return copies.copied_reviews(*_posted(spark, folder))
+
+
+def reviewer_rings(spark: SparkSession, folder: str) -> DataFrame:
+    return copies.reviewer_rings(*_posted(spark, folder), shared=(PLACEHOLDER_PROFILE,))
+
+
 # ---- velocity -------------------------------------------------------------------
 
 

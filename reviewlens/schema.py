@@ -22,6 +22,9 @@ RAW_COLUMNS = [
     "date_of_experience",
 ]
 
+# Profile under which the site shows reviewers without one of their own.
+PLACEHOLDER_PROFILE = "/users/5e0f7c2a9d3b4e1f8a6c2d07"
+
 # Header line of a site export file, in the same order as RAW_COLUMNS.
 EXPORT_HEADER = [
     "Reviewer Name",

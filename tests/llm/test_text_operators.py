@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    bpe, chat, components, disclosure, jaccard_join, language, main_text, packing, quality, simhash, toxicity,
+    bpe, chat, disclosure, jaccard_join, language, main_text, packing, quality, simhash, toxicity,
 )
+from reviewlens.operators import components
 from reviewlens.session import prepare
 
 ODD_TEXTS = [None, "", " ", "\n\t", "a", "one two", "!!! ... 123", "x " * 3000, "same text here", "same text here", "漢字 é 🙂"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import analytics, copies, distinct_reviewers, profiling, quality, rating_shifts, temporal
 from reviewlens.operators import rising_words as _rising
 from reviewlens.operators import sessions, versions
+from reviewlens.operators.rating_model import rate_from_text
 from reviewlens.operators.cleaning import clean_columns
 from reviewlens.operators.cleaning import clean_reviews as _clean
 from reviewlens.operators.changes import apply_changes, changes_without_review
@@ -310,6 +311,17 @@ def rising_words(spark: SparkSession, folder: str) -> DataFrame:
     return _rising.rising_words(_clean_columns(spark, folder, "review_date", "review_title", "review_text"))
 
 
+def rating_from_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings guessed from the wording of each review; the model is saved beside the result
+    for scoring new reviews (``operators.rating_model.load_model``)."""
+    prepare(spark)
+    run = new_run_dir(spark, "rating_from_text")
+    clean = _stored_columns(spark, folder, run, "profile_link", "review_date", "review_title", "review_text", "rating")
+    rated, model = rate_from_text(clean)
+    model.save(spark, f"{run}/model")
+    return tables.stage(rated, f"{run}/ratings")
+
+
 # ---- copied texts ---------------------------------------------------------------
 
 

@@ -42,10 +42,8 @@ COLUMNS_AT_ONCE = 4096
 #: family as a whole, and is verified in blocks like any other.
 GROUP = 16384
 
-FEATURES = "struct<n:bigint,key1:bigint,key2:bigint,sketch:binary,signatures:array<bigint>>"
-FEATURES_ARROW = pa.struct(
-    {"n": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "sketch": pa.binary(), "signatures": pa.list_(pa.int64())}
-)
+FEATURES = "struct<n:bigint,key1:bigint,key2:bigint,sketch:binary>"
+FEATURES_ARROW = pa.struct({"n": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "sketch": pa.binary()})
 
 
 def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -189,19 +187,15 @@ def canopies(sizes: np.ndarray, sketched: list[bytes], percent: int) -> Iterator
         left, bits = left[far], bits[far]
 
 
-def features(text: Column, words: int, percent: int, sets: int) -> Column:
-    """Set size, two hashes of the whole set, and its signatures."""
+def features(text: Column, words: int) -> Column:
+    """Set size, two hashes of the whole set, and its sketch."""
 
     def work(texts: pa.Array) -> pa.Array:
         tokens, bounds = ngram_sets(texts, words)
-        found, owner = signatures(tokens, bounds, percent, sets)
-        order = np.argsort(owner, kind="stable")
-        cuts = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
         sums = [np.append(np.uint64(0), np.cumsum(_mix(tokens, s))) for s in (5, 6)]
         keys = [(x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums]
-        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found[order].view(np.int64)))
-        columns = [pa.array(np.diff(bounds)), *map(pa.array, keys), sketches(tokens, bounds), lists]
-        return pa.StructArray.from_arrays(columns, names=["n", "key1", "key2", "sketch", "signatures"])
+        columns = [pa.array(np.diff(bounds)), *map(pa.array, keys), sketches(tokens, bounds)]
+        return pa.StructArray.from_arrays(columns, names=["n", "key1", "key2", "sketch"])
 
     @F.arrow_udf(FEATURES)
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -210,6 +204,23 @@ def features(text: Column, words: int, percent: int, sets: int) -> Column:
     return of_batches(text)
 
 
+def text_signatures(text: Column, words: int, percent: int, sets: int) -> Column:
+    """The signatures of a text's set."""
+
+    def work(texts: pa.Array) -> pa.Array:
+        found, owner = signatures(*ngram_sets(texts, words), percent, sets)
+        order = np.argsort(owner, kind="stable")
+        cuts = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(found[order].view(np.int64)))
+
+    @F.arrow_udf("array<bigint>")
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return by_slices(work, batches, pa.list_(pa.int64()))
+
+    # Or Spark would move joins on the result before it, and so shuffle texts.
+    return of_batches.asNondeterministic()(text)
+
+
 def linked(texts: pa.Array, words: int, percent: int) -> np.ndarray:
     """For each text the first text that it is connected to by links among these texts."""
     tokens, bounds = ngram_sets(texts, words)
@@ -293,12 +304,16 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     read.  An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    found = features(F.col("text"), words, percent, max(1, docs.count()))
-    sets = docs.select("doc_id", found.alias("f")).select("doc_id", "f.*").checkpoint()
+    sets = docs.select("doc_id", features(F.col("text"), words).alias("f")).select("doc_id", "f.*").checkpoint()
     key = ["n", "key1", "key2"]
     equal = sets.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("node"))
-    nodes = sets.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    signed = nodes.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
+    equal = equal.checkpoint()
+    one_each = equal.select(F.col("node").alias("doc_id"))
+    nodes = sets.join(one_each, "doc_id", "left_semi")
+    # Worked out only now, from the texts, so that no stored table has to hold them.
+    found = text_signatures(F.col("text"), words, percent, max(1, sets.count()))
+    every = docs.select("doc_id", found.alias("signatures")).join(one_each, "doc_id", "left_semi")
+    signed = every.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     # Dealt once for both uses below; the filter, which each join implies, keeps them alike.
     signed = signed.where("signature is not null").repartition("signature")
     members = [F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("all")]
@@ -327,7 +342,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     links = dealt.mapInArrow(_verify(words, percent), "a bigint, b bigint")
     joined = components(links).withColumnRenamed("component", "component_id")
     of_set = equal.join(joined, "node", "left").select(*key, F.coalesce("component_id", "node").alias("component_id"))
-    result = sets.drop("signatures", "sketch").join(of_set, key, "left")
+    result = sets.drop("sketch").join(of_set, key, "left")
     return result.select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -190,8 +190,8 @@ def review_batch_report(raw: DataFrame, run_dir: str, scales=DEFAULT_SCALES) ->
     Cleans once and persists the result, writes the cleaned table as Parquet,
     profiles volume, variety, veracity and velocity, answers the six SQL
     questions, runs the scale sweep and exports the ten result sets as CSV under
-    ``run_dir``.  Returns the one-row summary with the export row counts
-    attached as a map.
+    ``run_dir``.  Returns the one-row summary with the four profiles as structs
+    and the export row counts as a map.
     """
     spark = raw.sparkSession
     clean = materialize(clean_reviews(raw))
@@ -199,7 +199,14 @@ def review_batch_report(raw: DataFrame, run_dir: str, scales=DEFAULT_SCALES) ->
         clean.write.mode("overwrite").parquet(f"{run_dir}/cleaned_parquet")
         stored = spark.read.parquet(f"{run_dir}/cleaned_parquet")
         exports = export_results(stored, f"{run_dir}/export", scales)
-        summary = summary_report(raw, stored)
+        profiles = {
+            "volume": profiling.volume_profile(stored),
+            "variety": profiling.variety_report(stored)[0],
+            "veracity": quality.veracity_report(raw),
+            "velocity": temporal.velocity_report(stored),
+        }
+        sections = [df.select(F.struct(*df.columns).alias(name)) for name, df in profiles.items()]
+        summary = combine_rows(summary_report(raw, stored), *sections)
         summary.write.mode("overwrite").parquet(f"{run_dir}/summary")
         exports.write.mode("overwrite").parquet(f"{run_dir}/export_counts")
     finally:

@@ -138,13 +138,15 @@ def source_divergence(docs: DataFrame, documents: int = 30, top: int = 50) -> Da
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     group = ["lang", "source"]
-    counts = docs.mapInArrow(_count, _COUNTS).groupBy(*group, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
-    counts = counts.checkpoint()
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"))
-    kept = in_lang.where(F.col("docs") >= documents).drop("docs")
-    used = counts.drop("docs").join(kept, ["lang", "term"]).checkpoint()
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    # Dealt once by language and term for both sums.  However common a term is, a slice of
+    # texts has one row for it and each source, so no term outweighs others by much.
+    dealt = docs.mapInArrow(_count, _COUNTS).repartition("lang", "term")
+    counts = dealt.groupBy(*group, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    in_lang = Window.partitionBy("lang", "term")
+    every = counts.withColumns({"docs": F.sum("docs").over(in_lang), "lang_count": F.sum("count").over(in_lang)})
+    used = every.where(F.col("docs") >= documents).drop("docs").checkpoint()
     totals = used.groupBy(group).agg(F.sum("count").alias("total"))
+    langs = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
     sources = docs.select(group).distinct()
     sizes = sources.groupBy("lang").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
     groups = sources.join(totals, group, "left").join(langs, "lang", "left").join(sizes, "lang")

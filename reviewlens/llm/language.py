@@ -26,6 +26,9 @@ STRETCH = 256
 RESULT = "struct<lang:string,score:double,phrase_rate:double,known:boolean>"
 RESULT_ARROW = pa.struct({"lang": pa.string(), "score": pa.float64(), "phrase_rate": pa.float64(), "known": pa.bool_()})
 ROOT = 1
+#: Places for each move and state in the table of an automaton; more are found free sooner.
+FREE = 3
+LOWER = 2**32 - 1
 #: Characters of a short text, by which the noise of the phrase rate is measured.
 SHORT = 60
 
@@ -48,8 +51,8 @@ def letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return letters[keep], np.append(0, np.cumsum(keep))[ends]
 
 
-def suffix_automaton(text: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the automaton that accepts every substring; 0 is none, row 1 the start."""
+def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+    """Moves of the automaton that accepts every substring, by state; ROOT is the start."""
     moves: list[dict[int, int]] = [{}, {}]
     link, length = [0, 0], [-1, 0]
     last = ROOT
@@ -76,10 +79,50 @@ def suffix_automaton(text: list[int], alphabet: int) -> np.ndarray:
                     moves[state][char] = twin
                     state = link[state]
         last = new
-    table = np.zeros((len(moves), alphabet), np.int32)
-    for state, out in enumerate(moves):
-        table[state, list(out.keys())] = list(out.values())
-    return table
+    return moves
+
+
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Where a value stands for the first time."""
+    first = np.zeros(len(values), bool)
+    first[np.unique(values, return_index=True)[1]] = True
+    return first
+
+
+def interleave(moves: list[dict[int, int]], alphabet: int) -> tuple[np.ndarray, int]:
+    """The moves as one array, in which the sparse rows of all states lie over each other.
+
+    A state is known by the place where its row begins.  The entry for a letter is that many
+    places on: its upper half names the state that it belongs to, its lower half the state
+    that follows.  So the size depends on the number of moves, not on that of letters.
+    Returns the array and the start.
+    """
+    sizes = np.array([len(out) for out in moves])
+    letters = np.fromiter((c for out in moves for c in out), np.int64, int(sizes.sum()))
+    targets = np.fromiter((t for out in moves for t in out.values()), np.int64, len(letters))
+    firsts = np.cumsum(sizes) - sizes
+    places = FREE * (len(letters) + len(moves))
+    begins = np.zeros(len(moves), np.int64)
+    free, unused = np.ones(places + alphabet, bool), np.ones(places, bool)
+    draw = np.random.default_rng(0)
+    length = np.ceil(np.log2(sizes + 1))
+    for longest in sorted(set(length.tolist()), reverse=True):  # while there is much room
+        left = np.flatnonzero(length == longest)
+        while len(left):
+            tried = draw.integers(0, places, len(left))
+            n = sizes[left]
+            row = np.repeat(np.arange(len(left)), n)
+            entry = np.arange(len(row)) + np.repeat(firsts[left] - (np.cumsum(n) - n), n)
+            at = tried[row] + letters[entry]
+            clash = ~(free[at] & _is_first(at))
+            fits = (np.bincount(row, clash, len(left)) == 0) & unused[tried] & _is_first(tried)
+            begins[left[fits]] = tried[fits]
+            free[at[fits[row]]], unused[tried[fits]] = False, False
+            left = left[~fits]
+    table = np.full(places + alphabet, -1, np.int64)
+    owners = np.repeat(begins, sizes)
+    table[owners + letters] = owners << 32 | begins[targets]
+    return table, int(begins[ROOT])
 
 
 class Parser:
@@ -91,7 +134,8 @@ class Parser:
         known = np.unique(np.concatenate([*texts, [0]]))
         self.codes = np.full(0x110000, len(known), np.int32)  # the last code: letters not seen
         self.codes[known] = np.arange(len(known))
-        self.tables = [suffix_automaton(self.codes[t].tolist(), len(known) + 1) for t in texts]
+        self.alphabet = np.arange(len(known) + 1)
+        self.tables = [interleave(suffix_automaton(self.codes[t].tolist()), len(known) + 1) for t in texts]
         self.bits = np.log2([len(t) + 2 for t in texts])
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,18 +153,18 @@ class Parser:
         first, count, owner = first[order], count[order], owner[order]
         active = np.searchsorted(-count, -np.arange(STRETCH), "left")
         out = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            flat, width = table.ravel(), table.shape[1]
-            restart = np.where(table[ROOT] > 0, table[ROOT], ROOT)
-            state = np.full(len(first), ROOT, np.int32)
+        for k, (table, root) in enumerate(self.tables):
+            move = table[root + self.alphabet]
+            restart = np.where(move >> 32 == root, move & LOWER, root)
+            state = np.full(len(first), root)
             found = np.ones(len(first), np.int32)
             for step in range(int(count.max(initial=0))):
                 n = active[step]
                 char = codes[first[:n] + step]
-                follow = flat[state[:n] * width + char]
-                ended = follow == 0
+                move = table[state[:n] + char]
+                ended = move >> 32 != state[:n]
                 found[:n] += ended
-                state[:n] = np.where(ended, restart[char], follow)
+                state[:n] = np.where(ended, restart[char], move & LOWER)
             out[:, k] = np.bincount(owner, found, len(texts))
         has_letter = np.append(0, np.cumsum(letters > 0))
         return out, has_letter[ends] - has_letter[begins]

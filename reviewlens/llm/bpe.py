@@ -34,6 +34,8 @@ WORD = regex.compile(
 )
 #: Encoded words that a worker keeps between batches.
 KEPT_WORDS = 250_000
+#: Token ids that a worker keeps between batches; whole texts with odd spaces are kept too.
+KEPT_IDS = 4_000_000
 RUNS_AT_ONCE = 1 << 18
 
 
@@ -243,7 +245,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text's ids begin and end."""
-        if len(self.known) + len(self.openings) > KEPT_WORDS:
+        if len(self.known) + len(self.openings) > KEPT_WORDS or len(self.flat) > KEPT_IDS:
             self._forget()
         texts = pc.fill_null(texts, "")
         # Words begin at spaces, so the parts between single spaces can be encoded apart.

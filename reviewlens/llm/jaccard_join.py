@@ -35,12 +35,11 @@ BAND_GROWTH = 1.25
 CHANCE = 0.03
 #: Segments that may be empty in a set without a signature of their own.
 SPARE = 2
-#: Sets of a family that are compared in one task: two blocks.
+#: Sets of a family in one block; a task compares two blocks.
 BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
-#: Sets with the same signature that one task parts by sketches.  A larger group stays a
-#: family as a whole, and is verified in blocks like any other.
-GROUP = 16384
+#: Sets with the same signature in one block; a task parts two blocks by their sketches.
+GROUP = 8192
 
 FEATURES = "struct<n:bigint,key1:bigint,key2:bigint,sketch:binary>"
 FEATURES_ARROW = pa.struct({"n": pa.int64(), "key1": pa.int64(), "key2": pa.int64(), "sketch": pa.binary()})
@@ -114,14 +113,16 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int, sets: int)
     """Signatures of all sets, and the set that each belongs to.
 
     A set signs in every band that holds sets up to the largest it can be similar to,
-    so that two similar sets meet in the band of the larger one.
+    so that two similar sets meet in the band of the larger one.  One so small that a single
+    further token makes it too different signs nothing.
     """
     starts, sizes = band_starts(), np.diff(bounds)
+    links = 100 * sizes >= percent * (sizes + 1)
     low = np.searchsorted(starts, sizes, "right") - 1
     high = np.searchsorted(starts, sizes * 100 // percent, "right") - 1
     found, owners = [], []
     for shift in range(int((high - low).max(initial=0)) + 1):
-        chosen = np.flatnonzero((low + shift <= high) & (sizes > 0))
+        chosen = np.flatnonzero((low + shift <= high) & links)
         band = low[chosen] + shift
         plan = np.array([allocation(int(starts[b + 1]) - 1, percent, sets) for b in band.tolist()]).reshape(-1, 2)
         exact, segments = plan[:, 0], plan.sum(axis=1)
@@ -286,7 +287,7 @@ def _verify(words: int, percent: int):
 
 def _part(percent: int):
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "signature"):
+        for group in _groups(batches, "task"):
             nodes = np.asarray(group["node"])
             for near, first in canopies(np.asarray(group["n"]), group["sketch"].to_pylist(), percent):
                 yield pa.RecordBatch.from_pydict({"a": nodes[near], "b": np.full(len(near), nodes[first])})
@@ -294,6 +295,15 @@ def _part(percent: int):
     return candidates
 
 
+def _in_blocks(rows: DataFrame, group: str, sets: str, size: int) -> DataFrame:
+    """The nodes of each group, dealt into tasks of two blocks of about ``size``, so that any two meet."""
+    blocks = rows.withColumn("blocks", F.ceil(F.col(sets) / F.lit(size)))
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    other = F.explode(F.expr("filter(sequence(0L, blocks - 1), x -> blocks = 1 or x <> block)")).alias("other")
+    task = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    return blocks.select("node", group, "block", other).select("node", task)
+
+
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -320,23 +330,14 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     groups = signed.groupBy("signature").agg(*members).where("pivot < last")
     # Many signatures have the same sets, such as those of two near copies: one will do.
     groups = groups.groupBy("pivot", "last", "sets", "all").agg(F.min("signature").alias("signature"))
-    shared = signed.join(groups.select("signature", "pivot", "sets"), "signature").checkpoint()
-    small = shared.where(F.col("sets") <= GROUP).select("signature", "node")
-    sketched = small.join(nodes.select(F.col("doc_id").alias("node"), "n", "sketch"), "node")
+    shared = signed.join(groups.select("signature", "sets"), "signature").checkpoint()
+    sketches_of = nodes.select(F.col("doc_id").alias("node"), "n", "sketch")
+    sketched = _in_blocks(shared, "signature", "sets", GROUP).join(sketches_of, "node")
     # In order of nodes, so that groups with the same copies join them to the same ones.
-    dealt = sketched.repartition("signature").sortWithinPartitions("signature", "node")
-    near = dealt.mapInArrow(_part(percent), "a bigint, b bigint")
-    large = shared.where(F.col("sets") > GROUP).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    families = components(near.unionByName(large))
-    size = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.expr("filter(sequence(0L, blocks - 1), x -> blocks = 1 or x <> block)")).alias("other")
-    tasks = (
-        families.join(size, "component")
-        .withColumn("block", block)
-        .select("node", "component", "block", other)
-        .select("node", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
-    )
+    dealt = sketched.repartition("task").sortWithinPartitions("task", "node")
+    families = components(dealt.mapInArrow(_part(percent), "a bigint, b bigint"))
+    size = families.groupBy("component").agg(F.count("*").alias("sets"))
+    tasks = _in_blocks(families.join(size, "component"), "component", "sets", BLOCK)
     texts = tasks.join(docs.withColumnRenamed("doc_id", "node"), "node")
     dealt = texts.repartition("task").sortWithinPartitions("task")
     links = dealt.mapInArrow(_verify(words, percent), "a bigint, b bigint")

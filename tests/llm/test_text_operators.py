@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,14 +193,27 @@ def test_texts_in_no_learned_language_are_not_known(session):
 
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [random.Random(7).randint(1, 3) for _ in range(40)]
-    table_ = language.suffix_automaton(text, 4)
+    moves, start = language.interleave(language.suffix_automaton(text), 4)
     parts = {tuple(text[i:j]) for i in range(40) for j in range(i + 1, 41)}
     for size in (1, 2, 3, 4):
         for word in itertools.product((1, 2, 3), repeat=size):
-            state = language.ROOT
+            state = start
             for char in word:
-                state = table_[state, char] if state else 0
-            assert bool(state) == (word in parts)
+                owner, follow = divmod(int(moves[state + char]), 2**32)
+                state = follow if owner == state else None
+                if state is None:
+                    break
+            assert (state is not None) == (word in parts)
+
+
+def test_language_with_thousands_of_letters_takes_little_memory():
+    draw = random.Random(5)
+    # Made-up text: a few of 3,000 letters are common, most are rare.
+    many = "".join(chr(0x4E00 + int(3000 * draw.random() ** 3)) for _ in range(30_000))
+    parser = language.Parser((("x", many), ("y", "abc abd " * 1000)))
+    assert sum(table_.nbytes for table_, _ in parser.tables) < 20_000_000
+    phrases, _ = parser.phrases([many[5000:5200], "abd abc abd"])
+    assert phrases[0].tolist() == [1, 201] and phrases[1].argmin() == 1
 
 
 def test_toxicity_of_held_out_texts(session):
@@ -272,8 +286,11 @@ def test_chats_read_back_as_they_were(session):
 # -- similarity join
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 60)])
-def test_components_equal_brute_force(session, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, None), (5, 80, None), (2, 60, None), (2, 60, 3)])
+def test_components_equal_brute_force(session, monkeypatch, words, percent, block):
+    if block:  # groups and families of many blocks
+        monkeypatch.setattr(jaccard_join, "GROUP", block)
+        monkeypatch.setattr(jaccard_join, "BLOCK", block)
     pick = random.Random(10)
     texts = list(ODD_TEXTS)
     for text in made_up_texts(12, 11, 60):
@@ -297,6 +314,12 @@ def test_components_equal_brute_force(session, words, percent):
     assert jaccard_join.jaccard_components(table(session, texts).limit(0)).count() == 0
 
 
+def test_short_sets_that_link_only_when_equal_have_no_signature():
+    runs = [pa.array([" ".join("abcdefghijkl"[:n])]) for n in range(1, 13)]
+    signed = [len(jaccard_join.signatures(*jaccard_join.ngram_sets(text, 1), 90, 1000)[0]) > 0 for text in runs]
+    assert signed == [False] * 8 + [True] * 4
+
+
 def test_sketches_part_no_linked_sets():
     pick = np.random.default_rng(11)
     sets = []

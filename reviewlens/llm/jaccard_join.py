@@ -124,7 +124,7 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int, sets: int)
     for shift in range(int((high - low).max(initial=0)) + 1):
         chosen = np.flatnonzero((low + shift <= high) & links)
         band = low[chosen] + shift
-        plan = np.array([allocation(int(starts[b + 1]) - 1, percent, sets) for b in band.tolist()]).reshape(-1, 2)
+        plan = np.array([allocation(int(starts[b + 1]) - 1, percent, sets) for b in band.tolist()], np.int64).reshape(-1, 2)
         exact, segments = plan[:, 0], plan.sum(axis=1)
         n = sizes[chosen]
         of = np.repeat(np.arange(len(chosen)), n)
@@ -155,10 +155,10 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray, percent: int, sets: int)
 def sketches(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each set a bit per slot that an odd number of its tokens is hashed to.
 
-    There are two to four times as many slots as tokens, a power of two, and 64 at least.
+    There are up to twice as many slots as tokens, a power of two, and 64 at least.
     """
     sizes = np.diff(bounds)
-    slots = 2 ** np.ceil(np.log2(np.maximum(64, 2 * sizes))).astype(np.int64)
+    slots = 2 ** np.ceil(np.log2(np.maximum(64, sizes))).astype(np.int64)
     starts = np.append(0, np.cumsum(slots))
     slot = _mix(tokens, 7).view(np.int64) & np.repeat(slots - 1, sizes)
     odd = np.bincount(np.repeat(starts[:-1], sizes) + slot, minlength=starts[-1]) & 1

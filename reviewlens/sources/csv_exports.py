@@ -9,11 +9,12 @@ dropped, and empty fields (quoted or not) are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.schema import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from reviewlens.sources.lines import record_texts
 
 
 def read_review_csv(
@@ -25,8 +26,8 @@ def read_review_csv(
     """Read review export files, one row per record (``multiline=True``) or one row
     per physical line (``multiline=False``).
 
-    A multi-line file cannot be split, so each file is one task; many files read
-    in parallel.  Line mode splits large files.  The header of every file gives
+    A multi-line file is not split here, so each file is one task; many files read
+    in parallel.  ``read_large_review_csv`` splits them.  Line mode splits large files.  The header of every file gives
     no row; blank lines give no row.
 
     Without a schema Spark infers one type per column from all files, which reads them
@@ -61,6 +62,33 @@ def read_review_csv_with_source(spark: SparkSession, paths: str | list[str], mul
     return df.select(*RAW_COLUMNS, F.col("_metadata.file_path").alias("source_file"))
 
 
+def read_large_review_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The records that ``read_review_csv`` gives, with every file read by many tasks.
+
+    Splits of a file (``spark.sql.files.maxPartitionBytes``) are read as plain lines.
+    Whether a split starts inside a quoted field follows from the splits before it, so
+    records that cross splits come out whole.  This shuffles the lines, which pays for
+    files larger than a task should read.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    # Lines have a byte at least, so numbers counted from twice the start of a split rise
+    # through the file.
+    place = F.col("id") - F.min("id").over(Window.partitionBy("file", "start"))
+    numbered = lines.withColumn("line_no", 2 * F.col("start") + place + 1)
+    options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = F.from_csv("record", RAW_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " "), options)
+    # Where the header ends in \r\n, so do line breaks in values, which come back as \\n.
+    ends = lines.groupBy("file").agg(F.min_by(F.endswith("line", F.lit("\r")), F.struct("start", "id")).alias("crlf"))
+    records = record_texts(numbered, "file", F.col("start")).join(ends, "file")
+    record = F.when(F.col("crlf"), F.replace("record", F.lit("\r\n"), F.lit("\n"))).otherwise(F.col("record"))
+    return records.select(record.alias("record")).select(fields.alias("r")).select("r.*")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Multi-part CSV with a header in every part, '"' as quote and escape,
     spaces kept and NULL as an empty field."""

@@ -97,18 +97,21 @@ def _with_state_parts(df: DataFrame, keys: list[str], order: str, out_open: Colu
     return df.withColumn(f"{p}odd", (toggles % 2) == 1).drop(f"{p}flips", f"{p}fc")
 
 
-def line_states(lines: DataFrame, file_key: str = "export_id", chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Add ``starts_open`` (a quoted field is open at the start of the line),
-    ``record_start`` (line_no of the record the line belongs to) and ``commas``
+def line_states(
+    lines: DataFrame, file_key: str = "export_id", chunk_lines: int = DEFAULT_CHUNK_LINES, chunk: Column | None = None
+) -> DataFrame:
+    """Add ``starts_open`` and ``ends_open`` (a quoted field is open at the start and at
+    the end of the line), ``record_start`` (line_no of the record the line belongs to) and ``commas``
     (separating commas on this line).
 
     Windows run per (file, chunk of ``chunk_lines`` line numbers) and per file
-    over one row per chunk, so no task holds more than a chunk of one file.
+    over one row per chunk, so no task holds more than a chunk of one file.  ``chunk``
+    names other chunks, which must follow each other as their lines do.
     """
+    if chunk is None:
+        chunk = F.floor((F.col("line_no") - 1) / F.lit(chunk_lines))
     keys = [file_key, "_chunk"]
-    t = lines.withColumn("_t", line_transitions(F.col("line"))).withColumn(
-        "_chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines))
-    )
+    t = lines.withColumn("_t", line_transitions(F.col("line"))).withColumn("_chunk", chunk)
     t = _with_state_parts(t, keys, "line_no", F.col("_t.out_open"), F.col("_t.in_open"), "_l")
     w_chunk = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     # Both readings of the chunk: started outside (_f) and inside (_t) a quote.
@@ -135,6 +138,7 @@ def line_states(lines: DataFrame, file_key: str = "export_id", chunk_lines: int
     t = t.join(chunks, keys)
     inside = F.col("_start")
     t = t.withColumn("starts_open", F.when(inside, F.col("_so_t")).otherwise(F.col("_so_f")))
+    t = t.withColumn("ends_open", F.when(inside, F.col("_end_t")).otherwise(F.col("_end_f")))
     t = t.withColumn(
         "record_start",
         F.coalesce(F.when(inside, F.col("_rs_t")).otherwise(F.col("_rs_f")), F.col("_carry_rs")),
@@ -166,6 +170,17 @@ def csv_records(lines: DataFrame, file_key: str = "export_id", chunk_lines: int
     )
 
 
+def record_texts(lines: DataFrame, file_key: str, chunk: Column | None = None) -> DataFrame:
+    """The text of every record (header and blank lines excluded): file key and ``record``,
+    its lines joined by \\n, without a \\r at the end.  One whose quote is never closed has
+    the line break at the end of its file too."""
+    s = line_states(lines, file_key, chunk=chunk).where((F.col("record_start") > 1) & (F.col("starts_open") | ~_is_blank_line(F.col("line"))))
+    whole = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = F.array_join(whole["line"], "\n")
+    record = F.when(F.max_by("ends_open", "line_no"), F.concat(joined, F.lit("\n"))).otherwise(F.rtrim(joined, F.lit("\r")))
+    return s.groupBy(file_key, "record_start").agg(record.alias("record")).drop("record_start")
+
+
 def malformed_records(
     lines: DataFrame, file_key: str = "export_id", expected_fields: int = 9, chunk_lines: int = DEFAULT_CHUNK_LINES
 ) -> DataFrame:

@@ -6,11 +6,12 @@ import json
 
 import pytest
 
+from helpers import spark_bag
 from reviewlens import jobs
 from reviewlens.plans.batch import rating_counts_from_csv
 from reviewlens.schema import EXPORT_HEADER, RAW_COLUMNS
 from reviewlens.session import prepare
-from reviewlens.sources.csv_exports import read_review_csv
+from reviewlens.sources.csv_exports import read_large_review_csv, read_review_csv
 
 # Reviews made up for the tests; the second repeats the first.
 REVIEWS = [
@@ -82,3 +83,22 @@ def test_csv_exports(spark, tmp_path):
     counts, clean = rating_counts_from_csv(spark, str(tmp_path))
     assert {r["rating"]: r["count"] for r in counts.collect()} == {4: 1, None: 3}
     clean.unpersist()
+
+
+@pytest.mark.parametrize("split_bytes", [16, 90, 1 << 20])
+def test_records_that_cross_splits(spark, tmp_path, split_bytes):
+    header = ",".join(EXPORT_HEADER)
+    fields = ["plain", '"a, b"', '"two\n\nlines"', '"said ""so"""', '"\n"', "", '""', " edge ", 'in"ner', '"open ""\n"",""\nstill"']
+    rows = [",".join(fields[(i * k) % len(fields)] for k in range(1, 4 + i % 8)) for i in range(60)]
+    (tmp_path / "a.csv").write_text("\n".join([header, *rows[:30], "", *rows[30:]]) + "\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\r\n".join([header, *(r.replace("\n", "\r\n") for r in rows)]), encoding="utf-8", newline="")
+    (tmp_path / "c.csv").write_text(header + '\nx,"never closed\n1,2\n3,4\n', encoding="utf-8")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    expected = spark_bag(read_review_csv(spark, str(tmp_path)))
+    try:
+        for key in before:
+            spark.conf.set(key, split_bytes)
+        assert spark_bag(read_large_review_csv(spark, str(tmp_path))) == expected
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

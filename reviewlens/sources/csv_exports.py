@@ -82,7 +82,7 @@ def read_large_review_csv(spark: SparkSession, paths: str | list[str]) -> DataFr
     numbered = lines.withColumn("line_no", 2 * F.col("start") + place + 1)
     options = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     fields = F.from_csv("record", RAW_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " "), options)
-    # Where the header ends in \r\n, so do line breaks in values, which come back as \\n.
+    # Where the header ends in \r\n, so do line breaks in values, which come back as \n.
     ends = lines.groupBy("file").agg(F.min_by(F.endswith("line", F.lit("\r")), F.struct("start", "id")).alias("crlf"))
     records = record_texts(numbered, "file", F.col("start")).join(ends, "file")
     record = F.when(F.col("crlf"), F.replace("record", F.lit("\r\n"), F.lit("\n"))).otherwise(F.col("record"))

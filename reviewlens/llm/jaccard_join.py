@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import by_slices
+from reviewlens.llm.by_ids import by_ids
 from reviewlens.operators.components import components
 
 #: Each size band ends at this many times its beginning.
@@ -170,22 +171,33 @@ def sketches(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def canopies(sizes: np.ndarray, sketched: list[bytes], percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """Positions of sets that may be connected by links, each time with one they are joined to.
 
-    Sets differ in at least as many tokens as their sketches in bits.  If a set may link
-    with the first one, its own partners are within twice the distance of the first, so
-    these are joined to it too, and the set needs no further look.
+    Sets differ in at least as many tokens as their sketches in bits.  Those that may link
+    with the first one are joined to it, and so is whatever may link with one of them; they
+    need no further look.
     """
-    most = (100 - percent) * 2 * int(sizes.max()) // (100 + percent)
     width = min(map(len, sketched)) // 8
     words = [np.frombuffer(x, np.uint64) for x in sketched]  # a longer sketch folds onto a shorter one
-    bits = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in words])
+    folded = [np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in words]
+    bits = np.stack(folded, axis=1)  # a column for each set, which is quick to compare
+
+    def may_link(one: int, others: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        apart = np.bitwise_count(columns ^ folded[one][:, None]).sum(axis=0, dtype=np.int32)
+        return (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[one])
+
     left = np.arange(len(sizes))
     while len(left) > 1:
-        first, left, bits, own = left[0], left[1:], bits[1:], bits[0]
-        apart = np.bitwise_count(bits ^ own).sum(axis=1)
-        far = apart > most
-        if not far.all():
-            yield left[apart <= 2 * most], int(first)
-        left, bits = left[far], bits[far]
+        first, left, bits = int(left[0]), left[1:], bits[:, 1:]
+        close = may_link(first, left, bits)
+        if not close.any():
+            continue
+        near, left, bits = [left[close]], left[~close], bits[:, ~close]
+        others, columns = left, bits
+        for one in near[0].tolist():
+            onward = may_link(one, others, columns)
+            if onward.any():
+                near.append(others[onward])
+                others, columns = others[~onward], columns[:, ~onward]
+        yield np.concatenate(near), first
 
 
 def features(text: Column, words: int) -> Column:
@@ -320,9 +332,11 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     equal = equal.checkpoint()
     one_each = equal.select(F.col("node").alias("doc_id"))
     nodes = sets.join(one_each, "doc_id", "left_semi")
+    copies = sets.where("n > 0").select("doc_id").join(one_each, "doc_id", "left_anti")
     # Worked out only now, from the texts, so that no stored table has to hold them.
     found = text_signatures(F.col("text"), words, percent, max(1, sets.count()))
-    every = docs.select("doc_id", found.alias("signatures")).join(one_each, "doc_id", "left_semi")
+    signing = docs.where("doc_id is not null")
+    every = by_ids(signing, copies, "left_anti", lambda rows: rows.select("doc_id", found.alias("signatures")))
     signed = every.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     # Dealt once for both uses below; the filter, which each join implies, keeps them alike.
     signed = signed.where("signature is not null").repartition("signature")
@@ -338,7 +352,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     families = components(dealt.mapInArrow(_part(percent), "a bigint, b bigint"))
     size = families.groupBy("component").agg(F.count("*").alias("sets"))
     tasks = _in_blocks(families.join(size, "component"), "component", "sets", BLOCK)
-    texts = tasks.join(docs.withColumnRenamed("doc_id", "node"), "node")
+    in_families = by_ids(docs, families.select(F.col("node").alias("doc_id")), "left_semi")
+    texts = tasks.join(in_families.withColumnRenamed("doc_id", "node"), "node")
     dealt = texts.repartition("task").sortWithinPartitions("task")
     links = dealt.mapInArrow(_verify(words, percent), "a bigint, b bigint")
     joined = components(links).withColumnRenamed("component", "component_id")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import bpe, disclosure, language, packing, toxicity
+from reviewlens.llm.by_ids import by_ids
 from reviewlens.llm.jaccard_join import jaccard_components
 from reviewlens.llm.jobs import held_out
 from reviewlens.session import new_run_dir, prepare
@@ -42,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     prepare(spark)
     groups = jaccard_components(docs, words=5, percent=80)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return by_ids(docs, copies, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on together; a longer text is a slice of its own.
 SLICE_BYTES = 4_000_000
+#: The same for work that takes many bytes for each letter.
+SMALL_SLICE_BYTES = 1_000_000
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -25,9 +27,10 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def by_slices(
-    work: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array], kind: pa.DataType
+    work: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array], kind: pa.DataType, most: int = SLICE_BYTES
 ) -> Iterator[pa.Array]:
     """Applies a function of a text array to each batch, slice by slice."""
     for texts in batches:
-        done = [work(part).cast(kind) for part in slices(texts)]
+        done = [work(part).cast(kind) for part in slices(texts, most)]
         yield pa.concat_arrays(done) if done else pa.array([], kind)
+    pa.default_memory_pool().release_unused()  # a worker stays for later tasks

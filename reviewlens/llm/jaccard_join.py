@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.batches import by_slices
+from reviewlens.llm.batches import SMALL_SLICE_BYTES, by_slices
 from reviewlens.llm.by_ids import by_ids
 from reviewlens.operators.components import components
 
@@ -38,7 +38,7 @@ CHANCE = 0.03
 SPARE = 2
 #: Sets of a family in one block; a task compares two blocks.
 BLOCK = 1024
-COLUMNS_AT_ONCE = 4096
+COLUMNS_AT_ONCE, ROWS_AT_ONCE = 1024, 256
 #: Sets with the same signature in one block; a task parts two blocks by their sketches.
 GROUP = 8192
 
@@ -56,8 +56,9 @@ def _mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of all texts, and where each text's hashes begin and end."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    coded = split.flatten().dictionary_encode()
+    split = pc.ascii_split_whitespace(texts)
+    # Lower-cased only here, as Arrow's function garbles an array whose first offset isn't 0.
+    coded = pc.ascii_lower(split.flatten()).dictionary_encode()
     hashed = np.fromiter(
         (xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary)
     )
@@ -212,7 +213,7 @@ def features(text: Column, words: int) -> Column:
 
     @F.arrow_udf(FEATURES)
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return by_slices(work, batches, FEATURES_ARROW)
+        return by_slices(work, batches, FEATURES_ARROW, SMALL_SLICE_BYTES)
 
     return of_batches(text)
 
@@ -228,7 +229,7 @@ def text_signatures(text: Column, words: int, percent: int, sets: int) -> Column
 
     @F.arrow_udf("array<bigint>")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return by_slices(work, batches, pa.list_(pa.int64()))
+        return by_slices(work, batches, pa.list_(pa.int64()), SMALL_SLICE_BYTES)
 
     # Or Spark would move joins on the result before it, and so shuffle texts.
     return of_batches.asNondeterministic()(text)
@@ -252,8 +253,10 @@ def linked(texts: pa.Array, words: int, percent: int) -> np.ndarray:
         part = np.zeros((n, min(COLUMNS_AT_ONCE, width - start)), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    near &= (sizes > 0)[:, None]
+    near = np.zeros((n, n), bool)
+    for a in range(0, n, ROWS_AT_ONCE):
+        some, own = common[a : a + ROWS_AT_ONCE], sizes[a : a + ROWS_AT_ONCE, None]
+        near[a : a + ROWS_AT_ONCE] = (100 * some >= percent * (own + sizes - some)) & (own > 0)
     first = np.full(n, -1)
     for i in range(n):
         if first[i] < 0:

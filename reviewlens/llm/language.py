@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.batches import by_slices
+from reviewlens.llm.batches import SMALL_SLICE_BYTES, by_slices
 
 UNKNOWN = "und"
 #: Characters parsed in a row; a longer text takes one more phrase for each such stretch.
@@ -218,7 +218,8 @@ class LanguageModel:
 
         @F.arrow_udf(RESULT)
         def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return by_slices(lambda texts: self.identify(texts.to_pylist()), batches, RESULT_ARROW)
+            work = lambda texts: self.identify(texts.to_pylist())
+            return by_slices(work, batches, RESULT_ARROW, SMALL_SLICE_BYTES)
 
         return languages(text)
 

@@ -314,6 +314,29 @@ def test_components_equal_brute_force(session, monkeypatch, words, percent, bloc
     assert jaccard_join.jaccard_components(table(session, texts).limit(0)).count() == 0
 
 
+def test_ngrams_of_a_slice_are_those_of_its_texts():
+    texts = [f"Première Ligne {i} voilà {'À' * i} B" for i in range(50)]
+    part = pa.array(texts).slice(20, 20).cast(pa.large_string())  # its first offset isn't 0
+    for found, wanted in zip(jaccard_join.ngram_sets(part, 2), jaccard_join.ngram_sets(pa.array(texts[20:40]), 2)):
+        assert found.tolist() == wanted.tolist()
+
+
+def test_links_within_a_block_equal_those_of_plain_sets():
+    draw = random.Random(5)
+    texts = [" ".join(draw.sample("abcdefghijkl", draw.randint(0, 9))) for _ in range(700)]
+    sets = [set(t.split()) for t in texts]
+    first = list(range(len(texts)))
+    for i, start in enumerate(sets):
+        edge = [i] if first[i] == i else []
+        while edge:
+            one = edge.pop()
+            near = [j for j in range(i + 1, len(sets)) if first[j] == j and 100 * len(sets[one] & sets[j]) >= 90 * len(sets[one] | sets[j]) > 0]
+            for j in near:
+                first[j] = i
+            edge += near
+    assert jaccard_join.linked(pa.array(texts), 1, 90).tolist() == first
+
+
 def test_short_sets_that_link_only_when_equal_have_no_signature():
     runs = [pa.array([" ".join("abcdefghijkl"[:n])]) for n in range(1, 13)]
     signed = [len(jaccard_join.signatures(*jaccard_join.ngram_sets(text, 1), 90, 1000)[0]) > 0 for text in runs]

@@ -8,13 +8,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import spark_bag
+from helpers import as_bag, spark_bag
 from reviewlens.operators.changes import apply_changes
 from reviewlens.operators.cleaning import clean_reviews
 from reviewlens.operators.rating_model import load_model, rate_from_text
-from reviewlens.schema import RAW_COLUMNS
+from reviewlens.schema import RAW_COLUMNS, RAW_SCHEMA
 from reviewlens.session import prepare
-from reviewlens.streaming.country_ratings import country_ratings
+from reviewlens.streaming.country_ratings import CHANGES_SCHEMA, _differences, _events, country_ratings
 
 CLEAN = "profile_link string, review_date timestamp, review_title string, review_text string, rating int"
 
@@ -93,3 +93,15 @@ def test_streamed_country_ratings_after_a_restart_and_late_changes(spark, tmp_pa
     want = current.groupBy("country").agg(F.count("*"), F.count("rating"), F.avg("rating"))
     assert first == spark_bag(want)
     assert spark_bag(country_ratings(spark, landing, changed, out)) == first
+
+
+def test_country_ratings_are_counted_without_python_workers(spark):
+    # Made-up reviews: one stands, one comes twice, one is moved to another country, one is removed.
+    review = lambda i, country: ("Jo", f"/u{i}", country, "1 review", "2020-01-01", f"Rated {i} out of 5 stars", None, "a", None)
+    rows = spark.createDataFrame([review(1, "US"), review(2, "US"), review(2, "US"), review(3, "US"), review(4, "DE")], RAW_SCHEMA)
+    at = dt.datetime(2021, 1, 1)
+    changes = [(1, at, False, *review(3, "FR")), (2, at, True, *review(4, "DE"))]
+    found = _differences(_events(rows, spark.createDataFrame(changes, CHANGES_SCHEMA)))
+    assert spark_bag(found.groupBy("country").agg(F.sum("reviews"), F.sum("rated"), F.sum("total"))) == as_bag([("FR", 1, 1, 3), ("US", 2, 2, 3)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
